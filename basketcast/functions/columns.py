@@ -70,7 +70,7 @@ def month_of_date_text(text: Column) -> Column:
     raises, even with ANSI mode on).
     """
     day = F.substring(text, 1, 10)
-    parsed = F.try_to_date(day, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(day, "yyyy-MM-dd")
     well_formed = text.rlike(ISO_DATE_TEXT)
     time_ok = (F.length(text) == 10) | F.try_to_timestamp(
         text, F.lit("yyyy-MM-dd'T'HH:mm:ss")
