@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import encoding, features, orders, panel
-from basketcast.session import materialize
+from basketcast.session import materialize, new_folder
 from basketcast.sources.tables import Shop
 
 
@@ -49,12 +49,20 @@ class ShopPlan:
 
     @cached_property
     def encoders(self) -> encoding.Encoders:
+        """The three dictionaries fitted on the active pairs, written once to the
+        workspace (they are joined and counted several times)."""
         kwargs = {"rows_per_bucket": self.rows_per_bucket} if self.rows_per_bucket else {}
-        return encoding.fit_encoders(self.pair_months.select(*panel.PAIR), **kwargs)
+        fitted = encoding.fit_encoders(self.pair_months.select(*panel.PAIR), **kwargs)
+        folder = new_folder(self.spark, "tables", "encoders")
+        encoding.write_encoders(fitted, folder)
+        return encoding.read_encoders(self.spark, folder)
 
     @cached_property
     def feature_table(self) -> DataFrame:
-        return features.feature_table(self.active_panel, self.encoders, include_current=True)
+        """The feature table, written once to the workspace: sampling counts it and
+        ranks it, and training reads it again."""
+        table = features.feature_table(self.active_panel, self.encoders, include_current=True)
+        return materialize(table, self.spark, "feature_table")
 
     def stand_in_scores(self) -> DataFrame:
         """(label, score, prediction) per feature-table row from the model-free rule:
