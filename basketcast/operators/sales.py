@@ -62,26 +62,32 @@ def sales_totals(lines: DataFrame) -> DataFrame:
 
 def sales_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row: total revenue and units over all lines, and the best seller with its
-    units; no row when no line joins a product.
+    units; no row when no line joins a product."""
+    return summary_row(sales_totals(lines), product_sales(lines, products))
 
-    The two one-row results are combined by a union and one aggregate rather than a
-    join without keys.
+
+def summary_row(totals: DataFrame, sales_by_name: DataFrame) -> DataFrame:
+    """Combine the one-row totals (``revenue``, ``units``) and the units per product
+    name into the summary row.
+
+    The two results are combined by a union and one aggregate rather than a join
+    without keys.
     """
-    totals = sales_totals(lines).select(
-        F.col("revenue").alias("total_sales_amount"),
-        F.col("units").alias("total_items_sold"),
+    left = totals.select(
+        F.col("revenue").cast("decimal(38,2)").alias("total_sales_amount"),
+        F.col("units").cast("long").alias("total_items_sold"),
         F.lit(None).cast("string").alias("most_sold_product"),
         F.lit(None).cast("long").alias("most_sold_quantity"),
+        F.lit(False).alias("_top"),
     )
-    top = best_seller(product_sales(lines, products)).select(
+    top = best_seller(sales_by_name).select(
         F.lit(None).cast("decimal(38,2)").alias("total_sales_amount"),
         F.lit(None).cast("long").alias("total_items_sold"),
         F.col("product_name").alias("most_sold_product"),
-        F.col("units").alias("most_sold_quantity"),
+        F.col("units").cast("long").alias("most_sold_quantity"),
         F.lit(True).alias("_top"),
     )
-    both = totals.withColumn("_top", F.lit(False)).unionByName(top)
-    one = both.agg(
+    one = left.unionByName(top).agg(
         F.max("total_sales_amount").alias("total_sales_amount"),
         F.max("total_items_sold").alias("total_items_sold"),
         F.max_by("most_sold_product", "_top").alias("most_sold_product"),
