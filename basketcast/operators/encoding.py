@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketcast.functions.columns import pair_key
-from basketcast.operators.ranking import DEFAULT_ROWS_PER_BUCKET, positions
+from basketcast.operators.ranking import positions
 
 NAMES = ("customer", "product", "pair")
 VALUE_TYPES = {"customer": T.StringType(), "product": T.LongType(), "pair": T.StringType()}
@@ -32,13 +32,13 @@ class Encoders:
         return {"customer": self.customer, "product": self.product, "pair": self.pair}
 
 
-def fit_dictionary(values: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def fit_dictionary(values: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """(value, code) for the distinct non-null values of a one-column frame ``value``."""
     distinct = values.where(F.col("value").isNotNull()).distinct()
     return positions(distinct, ["value"], out="code", rows_per_bucket=rows_per_bucket).select("value", "code")
 
 
-def fit_encoders(pairs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Encoders:
+def fit_encoders(pairs: DataFrame, rows_per_bucket: int | None = None) -> Encoders:
     """Fit the three dictionaries on the pairs of a panel (``customer_id``, ``product_id``)."""
     return Encoders(
         customer=fit_dictionary(pairs.select(F.col("customer_id").alias("value")), rows_per_bucket),

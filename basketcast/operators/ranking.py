@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-# Upper bound on rows numbered by one window task when bounds are sampled.
+# Upper bound on rows numbered by one window task when bounds are sampled; a session
+# can override it with this setting.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET_CONF = "spark.basketcast.rowsPerBucket"
 # Sample rows drawn per bucket to place the bounds.
 SAMPLES_PER_BUCKET = 40
 
@@ -56,6 +58,13 @@ def bucket_of(cols: Sequence[str], bounds: Sequence[Sequence]) -> Column:
     return search(0, len(bounds))
 
 
+def rows_per_bucket_of(df: DataFrame, given: int | None) -> int:
+    if given is not None:
+        return int(given)
+    configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    return int(configured) if configured else DEFAULT_ROWS_PER_BUCKET
+
+
 def sampled_bounds(df: DataFrame, cols: Sequence[str], rows: int, rows_per_bucket: int, seed: int = 7) -> list[tuple]:
     """Bucket bounds from a bounded random sample of the order columns."""
     buckets = max(1, math.ceil(rows / rows_per_bucket))
@@ -82,7 +91,7 @@ def positions(
     order_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     bucket: Column | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     out: str = "position",
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group when sorted by
@@ -97,7 +106,7 @@ def positions(
     order_cols = list(order_cols)
     if bucket is None:
         rows = df.count()
-        bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket)
+        bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket_of(df, rows_per_bucket))
         bucket = bucket_of(order_cols, bounds) if bounds else F.lit(0)
     tagged = df.withColumn(BUCKET, bucket)
     keys = [*group_cols, BUCKET]
@@ -119,7 +128,7 @@ def running_totals(
     df: DataFrame,
     order_cols: Sequence[str],
     sums: Sequence[str],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>`` for each column in ``sums``: the total of ``c`` over all rows
@@ -130,7 +139,7 @@ def running_totals(
     """
     order_cols = list(order_cols)
     rows = df.count()
-    bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket)
+    bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket_of(df, rows_per_bucket))
     bucket = bucket_of(order_cols, bounds) if bounds else F.lit(0)
     tagged = df.withColumn(BUCKET, bucket)
     totals = tagged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])

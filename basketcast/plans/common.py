@@ -20,10 +20,9 @@ from basketcast.sources.tables import Shop
 
 
 class ShopPlan:
-    def __init__(self, spark: SparkSession, base_dir: str, rows_per_bucket: int | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.shop = Shop(spark, base_dir)
-        self.rows_per_bucket = rows_per_bucket
 
     @cached_property
     def purchase_months(self) -> DataFrame:
@@ -51,8 +50,7 @@ class ShopPlan:
     def encoders(self) -> encoding.Encoders:
         """The three dictionaries fitted on the active pairs, written once to the
         workspace (they are joined and counted several times)."""
-        kwargs = {"rows_per_bucket": self.rows_per_bucket} if self.rows_per_bucket else {}
-        fitted = encoding.fit_encoders(self.pair_months.select(*panel.PAIR), **kwargs)
+        fitted = encoding.fit_encoders(self.pair_months.select(*panel.PAIR))
         folder = new_folder(self.spark, "tables", "encoders")
         encoding.write_encoders(fitted, folder)
         return encoding.read_encoders(self.spark, folder)

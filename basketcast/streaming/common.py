@@ -27,6 +27,18 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream of one table of a shop folder, stored either as a single
+    ``<name>.parquet`` file in the folder or as a ``<name>.parquet`` folder of files."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return read_stream(spark, path, schema)
+    return read_stream(spark, base_dir, schema, file_name=f"{name}.parquet")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; a later run with the same
     checkpoint resumes after the last committed batch."""

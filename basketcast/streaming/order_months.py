@@ -23,7 +23,7 @@ from basketcast.operators import orders
 from basketcast.session import new_folder
 from basketcast.sources.snapshots import SnapshotTable
 from basketcast.sources.tables import ORDER_DETAILS, ORDER_HEADERS
-from basketcast.streaming.common import read_stream, run_available
+from basketcast.streaming.common import run_available, table_stream
 
 ORDER_STATE = T.StructType(
     [
@@ -100,7 +100,7 @@ def order_stream_purchase_months(spark: SparkSession, base_dir: str) -> DataFram
     purchase-months table after the last batch."""
     folder = new_folder(spark, "streams", "purchase_months")
     state = OrderMonthState(spark, folder)
-    headers = read_stream(spark, base_dir, ORDER_HEADERS, file_name="order_headers.parquet")
-    lines = read_stream(spark, base_dir, ORDER_DETAILS, file_name="order_details.parquet")
+    headers = table_stream(spark, base_dir, "order_headers", ORDER_HEADERS)
+    lines = table_stream(spark, base_dir, "order_details", ORDER_DETAILS)
     start_order_months(headers, lines, state, f"{folder}/checkpoint")
     return state.months.read()

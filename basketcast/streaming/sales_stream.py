@@ -18,7 +18,7 @@ from basketcast.operators import sales
 from basketcast.session import new_folder
 from basketcast.sources.snapshots import SnapshotTable
 from basketcast.sources.tables import ORDER_DETAILS, Shop
-from basketcast.streaming.common import read_stream, run_available
+from basketcast.streaming.common import run_available, table_stream
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -65,6 +65,6 @@ def sales_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     summary published after the last batch."""
     folder = new_folder(spark, "streams", "sales_summary")
     output = SnapshotTable(spark, f"{folder}/summary", SUMMARY_SCHEMA)
-    lines = read_stream(spark, base_dir, ORDER_DETAILS, file_name="order_details.parquet")
+    lines = table_stream(spark, base_dir, "order_details", ORDER_DETAILS)
     start_summary(lines, Shop(spark, base_dir).products, output, f"{folder}/checkpoint")
     return output.read()
