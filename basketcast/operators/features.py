@@ -77,9 +77,52 @@ def history_features(panel: DataFrame, include_current: bool = True) -> DataFram
     )
 
 
-def feature_table(panel: DataFrame, encoders, include_current: bool = True) -> DataFrame:
-    """The seven model features and the label for every panel row; ids kept beside codes."""
+def month_set_features(
+    pairs: DataFrame, include_current: bool = True, months: str = "months", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Twelve labelled rows per pair with both history features, from the pair's set
+    of purchase months; columns named in ``keep`` are carried along.
+
+    The set holds everything the two windows would look at, so the features are
+    plain arithmetic on each exploded row: no shuffle, no sort.  On a complete panel
+    this equals :func:`history_features`.
+    """
+    from basketcast.operators.panel import all_months
+
+    rows = pairs.select(
+        *PAIR, *keep, F.col(months).alias("_months"), F.explode(all_months()).alias("order_month")
+    )
+    m = F.col("order_month")
+
+    def bought(offset: int):
+        back = m - F.lit(offset)
+        return F.when(back >= 1, F.array_contains(F.col("_months"), back).cast("int")).otherwise(F.lit(0))
+
+    if include_current:
+        rolling = (bought(0) + bought(1) + bought(2)).cast("double") / F.least(m, F.lit(3)).cast("double")
+    else:
+        rolling = F.when(
+            m > 1, (bought(1) + bought(2) + bought(3)).cast("double") / F.least(m - 1, F.lit(3)).cast("double")
+        ).otherwise(F.lit(0.0))
+    return rows.select(
+        *PAIR,
+        *keep,
+        "order_month",
+        bought(0).alias(LABEL),
+        bought(1).cast("double").alias("prev_month_purchase"),
+        rolling.alias("rolling_3month"),
+    )
+
+
+def feature_table(pairs: DataFrame, encoders, include_current: bool = True) -> DataFrame:
+    """The seven model features and the label for every month of every pair of
+    ``pairs`` (pair with its month set); ids kept beside codes.
+
+    Codes are joined per pair, before the twelve months are expanded, so the
+    dictionary joins see twelve times fewer rows.
+    """
     from basketcast.operators.encoding import encode
 
-    rows = add_month_cycle(history_features(panel, include_current))
-    return encode(rows, encoders).select(*FEATURE_TABLE_COLUMNS)
+    coded = encode(pairs.select(*PAIR, "months"), encoders)
+    rows = month_set_features(coded, include_current, keep=("customer_code", "product_code", "pair_code"))
+    return add_month_cycle(rows).select(*FEATURE_TABLE_COLUMNS)

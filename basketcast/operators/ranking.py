@@ -93,6 +93,7 @@ def positions(
     bucket: Column | None = None,
     rows_per_bucket: int | None = None,
     out: str = "position",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group when sorted by
     ``order_cols`` ascending.
@@ -100,13 +101,17 @@ def positions(
     Rows must be unique in ``group_cols + order_cols``; then the numbering does not
     depend on partitioning.  ``bucket`` must be non-decreasing in the sort order
     within a group; when omitted, bounds are sampled from the data (one count and
-    one bounded sample reach the driver).
+    one bounded sample reach the driver).  ``max_rows``, an upper bound on the rows
+    known to the caller, skips the count and the sample when one bucket is enough.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     if bucket is None:
-        rows = df.count()
-        bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket_of(df, rows_per_bucket))
+        per_bucket = rows_per_bucket_of(df, rows_per_bucket)
+        if max_rows is not None and max_rows <= per_bucket:
+            bounds = []
+        else:
+            bounds = sampled_bounds(df, order_cols, df.count(), per_bucket)
         bucket = bucket_of(order_cols, bounds) if bounds else F.lit(0)
     tagged = df.withColumn(BUCKET, bucket)
     keys = [*group_cols, BUCKET]

@@ -59,7 +59,7 @@ class ShopPlan:
     def feature_table(self) -> DataFrame:
         """The feature table, written once to the workspace: sampling counts it and
         ranks it, and training reads it again."""
-        table = features.feature_table(self.active_panel, self.encoders, include_current=True)
+        table = features.feature_table(self.pair_months, self.encoders, include_current=True)
         return materialize(table, self.spark, "feature_table")
 
     def stand_in_scores(self) -> DataFrame:
