@@ -22,12 +22,8 @@ PAIR = ["customer_id", "product_id"]
 MONTHS_COL = "months"
 
 
-def months_frame(spark) -> DataFrame:
-    """Months of the year, 1..12, as a one-column DataFrame."""
-    return spark.range(1, MONTHS_PER_YEAR + 1).select(F.col("id").cast("int").alias("order_month"))
-
-
 def all_months() -> F.Column:
+    """The months of the year, 1..12, as an array to explode."""
     return F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR))
 
 
@@ -41,11 +37,12 @@ def pair_months(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(*PAIR).agg(F.array_sort(F.collect_set("order_month")).alias(MONTHS_COL))
 
 
-def expand_months(pairs: DataFrame) -> DataFrame:
-    """Twelve labelled rows per pair from its month set (null set: never bought)."""
+def expand_months(pairs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Twelve labelled rows per pair from its month set (null set: never bought);
+    columns named in ``keep`` are carried along."""
     label = F.coalesce(F.array_contains(F.col(MONTHS_COL), F.col("order_month")), F.lit(False))
-    return pairs.select(*PAIR, F.explode(all_months()).alias("order_month"), MONTHS_COL).select(
-        *PAIR, "order_month", label.cast("int").alias("has_purchased")
+    return pairs.select(*PAIR, *keep, F.explode(all_months()).alias("order_month"), MONTHS_COL).select(
+        *PAIR, *keep, "order_month", label.cast("int").alias("has_purchased")
     )
 
 

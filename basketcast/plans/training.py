@@ -316,7 +316,7 @@ def tuning_report(results: list[tuple[model.TreeParams, float]], spark: SparkSes
 
 
 def grid_search_fit(
-    plan: ShopPlan, grid: dict[str, list], folds: int = 5, parallelism: int = 2
+    plan: ShopPlan, grid: dict[str, list], folds: int = 5, parallelism: int = 4
 ) -> tuple[PipelineModel, DataFrame]:
     """Cross-validate every candidate on stratified folds (ROC AUC), refit the best on
     all training rows, and report the candidates."""
