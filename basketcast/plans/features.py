@@ -320,25 +320,33 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_parity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows whose request-time lookup differs from the training features
-    (correct output is empty)."""
+    (correct output is empty).
+
+    Every panel row is sent as a request that carries its training features along,
+    so one lookup join answers it and no join back to the training rows is needed.
+    """
     plan = ShopPlan(spark, base_dir)
-    trained = plan.history_features
-    as_requests = plan.active_panel.select(*PAIR, "order_month")
-    looked = history.lookup_history(as_requests, plan.active_panel, include_current=True)
-    both = trained.join(looked, [*PAIR, "order_month"], "full")
+    trained = features.month_set_features(plan.pair_months).select(
+        *PAIR,
+        "order_month",
+        F.col("prev_month_purchase").alias("train_prev"),
+        F.col("rolling_3month").alias("train_rolling"),
+    )
+    looked = history.lookup_history(trained, plan.active_panel, include_current=True)
     differs = (
-        ~F.coalesce(F.col("has_history"), F.lit(False))
-        | (F.abs(trained["prev_month_purchase"] - looked["prev_month_purchase"]) > 1e-9)
-        | (F.abs(trained["rolling_3month"] - looked["rolling_3month"]) > 1e-9)
-        | trained["prev_month_purchase"].isNull()
+        ~F.col("has_history")
+        | F.col("prev_month_purchase").isNull()
+        | F.col("rolling_3month").isNull()
+        | (F.abs(F.col("train_prev") - F.col("prev_month_purchase")) > 1e-9)
+        | (F.abs(F.col("train_rolling") - F.col("rolling_3month")) > 1e-9)
     )
-    return both.where(differs).select(
+    return looked.where(differs).select(
         *PAIR,
         "order_month",
-        trained["prev_month_purchase"].alias("train_prev"),
-        looked["prev_month_purchase"].alias("lookup_prev"),
-        trained["rolling_3month"].alias("train_rolling"),
-        looked["rolling_3month"].alias("lookup_rolling"),
+        "train_prev",
+        F.col("prev_month_purchase").alias("lookup_prev"),
+        "train_rolling",
+        F.col("rolling_3month").alias("lookup_rolling"),
     )
 
 
