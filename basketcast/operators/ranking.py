@@ -27,6 +27,9 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 ROWS_PER_BUCKET_CONF = "spark.basketcast.rowsPerBucket"
 # Sample rows drawn per bucket to place the bounds.
 SAMPLES_PER_BUCKET = 40
+# At most this many buckets: the bound search stays a small generated expression and
+# the collected sample stays bounded; beyond it buckets simply grow.
+MAX_BUCKETS = 1024
 
 
 def _less_than(cols: Sequence[str], bound: Sequence) -> Column:
@@ -67,7 +70,7 @@ def rows_per_bucket_of(df: DataFrame, given: int | None) -> int:
 
 def sampled_bounds(df: DataFrame, cols: Sequence[str], rows: int, rows_per_bucket: int, seed: int = 7) -> list[tuple]:
     """Bucket bounds from a bounded random sample of the order columns."""
-    buckets = max(1, math.ceil(rows / rows_per_bucket))
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
     if buckets == 1:
         return []
     wanted = buckets * SAMPLES_PER_BUCKET

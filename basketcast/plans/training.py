@@ -41,8 +41,8 @@ log = logging.getLogger(__name__)
 DEFAULT_PARAMS = model.TreeParams()
 MAX_BINS = 64
 FORMAT_VERSION = 1
-# A small grid for routine tuning runs; FULL_GRID in basketcast.operators.model is the
-# original recipe's 2,187 candidates.
+# A small grid for routine tuning runs; FULL_GRID in basketcast.operators.model holds
+# the full 2,187-candidate grid.
 QUICK_GRID = {
     "n_estimators": [10, 20],
     "max_depth": [3, 5],
