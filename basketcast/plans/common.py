@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.operators import encoding, features, orders, panel
+from basketcast.operators import encoding, features, history, orders, panel
 from basketcast.session import materialize, new_folder
 from basketcast.sources.tables import Shop
 
@@ -41,6 +41,11 @@ class ShopPlan:
     def active_panel(self) -> DataFrame:
         return panel.expand_months(self.pair_months)
 
+    @cached_property
+    def history_pairs(self) -> DataFrame:
+        """One history array per active pair, for request-time lookups."""
+        return history.history_from_month_sets(self.pair_months)
+
     @cached_property
     def history_features(self) -> DataFrame:
         """Active panel with prev_month_purchase and the (current-month) rolling mean."""
