@@ -20,9 +20,12 @@ from basketcast.sources.tables import Shop
 
 
 class ShopPlan:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, include_current: bool = True):
+        """``include_current`` chooses the rolling mean of the feature table: with the
+        labelled month (as the served model was trained) or the three months before."""
         self.spark = spark
         self.shop = Shop(spark, base_dir)
+        self.include_current = include_current
 
     @cached_property
     def purchase_months(self) -> DataFrame:
@@ -64,7 +67,7 @@ class ShopPlan:
     def feature_table(self) -> DataFrame:
         """The feature table, written once to the workspace: sampling counts it and
         ranks it, and training reads it again."""
-        table = features.feature_table(self.pair_months, self.encoders, include_current=True)
+        table = features.feature_table(self.pair_months, self.encoders, include_current=self.include_current)
         return materialize(table, self.spark, "feature_table")
 
     def stand_in_scores(self) -> DataFrame:

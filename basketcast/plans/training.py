@@ -121,9 +121,14 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select(*PREPARED_COLUMNS)
 
 
-def fingerprint(base_dir: str, params: model.TreeParams) -> str:
+def fingerprint(base_dir: str, params: model.TreeParams, include_current: bool = True) -> str:
     text = json.dumps(
-        {"input": os.path.abspath(base_dir), "params": model.params_row(params), "format": FORMAT_VERSION},
+        {
+            "input": os.path.abspath(base_dir),
+            "params": model.params_row(params),
+            "include_current": include_current,
+            "format": FORMAT_VERSION,
+        },
         sort_keys=True,
     )
     return hashlib.sha1(text.encode()).hexdigest()
@@ -157,9 +162,15 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS) -> str:
-    """Retrain on the current tables and publish a complete new version."""
-    plan = ShopPlan(spark, base_dir)
+def publish(
+    spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS, include_current: bool = True
+) -> str:
+    """Retrain on the current tables and publish a complete new version.
+
+    ``include_current=False`` trains on the leak-free rolling mean (the three months
+    before the labelled one); scoring with that version uses the same definition.
+    """
+    plan = ShopPlan(spark, base_dir, include_current)
     folder = new_folder(spark, "versions")
     write_prepared(plan, folder)
     split = split_rows(plan)
@@ -167,11 +178,16 @@ def publish(spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAU
     fitted.write().overwrite().save(f"{folder}/model")
     scored = model.predict(fitted, split.where(F.col("is_test")))
     holdout_metrics(scored).write.mode("overwrite").parquet(f"{folder}/evaluation")
-    options = {"params": model.params_row(params), "include_current": True, "max_bins": MAX_BINS, "input": base_dir}
+    options = {
+        "params": model.params_row(params),
+        "include_current": include_current,
+        "max_bins": MAX_BINS,
+        "input": base_dir,
+    }
     spark.createDataFrame([(json.dumps(options, sort_keys=True),)], "options string").write.mode("overwrite").json(
         f"{folder}/options"
     )
-    files.register_version(spark, fingerprint(base_dir, params), folder, options)
+    files.register_version(spark, fingerprint(base_dir, params, include_current), folder, options)
     return folder
 
 
@@ -187,12 +203,14 @@ def load_published(spark: SparkSession, folder: str) -> Published:
     )
 
 
-def published(spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS) -> Published:
+def published(
+    spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS, include_current: bool = True
+) -> Published:
     """The newest published version for these tables and options, training one first
     when none exists."""
-    folder = files.latest_version(spark, fingerprint(base_dir, params))
+    folder = files.latest_version(spark, fingerprint(base_dir, params, include_current))
     if folder is None:
-        folder = publish(spark, base_dir, params)
+        folder = publish(spark, base_dir, params, include_current)
     return load_published(spark, folder)
 
 

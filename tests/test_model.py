@@ -68,3 +68,15 @@ def test_tree_nodes_reach_requested_depth(spark, base, pub):
     nodes = training.tree_nodes(spark, base, tree_id=0, max_depth=2)
     depths = {r.depth for r in nodes.collect()}
     assert 0 in depths and max(depths) <= 2
+
+
+def test_leak_free_version_scores_with_lagged_mean(spark, base):
+    from basketcast.plans import features
+    from basketcast.sources.tables import Shop
+
+    leak_free = training.published(spark, base, include_current=False)
+    assert leak_free.options["include_current"] is False
+    reqs = Shop(spark, base).score_requests.select("request_id", "customer_id", "product_id", "order_month")
+    scored = scoring.score(reqs, leak_free).select("request_id", "rolling_3month")
+    lagged = features.history_asof_lagged(spark, base).select("request_id", "rolling_3month")
+    assert scored.exceptAll(lagged).count() == 0 and lagged.exceptAll(scored).count() == 0
