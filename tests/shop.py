@@ -1,4 +1,5 @@
-"""A tiny hand-made shop with every awkward case the generated tables lack.
+"""A tiny hand-made shop with every awkward case the generated tables lack (all rows,
+names and request bodies are made up for the tests).
 
 Customers AAA, BBB and CCC (no orders); products 1 Tea, 2 Jam, 10 Tea (a second
 product with the same name) and 11 Oil (never sold).  Order 1 buys products 2 and 10
