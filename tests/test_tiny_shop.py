@@ -123,3 +123,26 @@ def test_streams_on_a_folder_table(spark, shop):
     assert months == batch
     summary = sales_stream.sales_summary_stream(spark, shop).collect()
     assert (summary[0].total_sales_amount, summary[0].most_sold_product) == (61.0, "Tea")
+
+
+def test_dense_then_filter_equals_pair_first(spark):
+    from basketcast.operators import panel as panel_ops
+    from basketcast.plans.common import ShopPlan
+    from tests.oracle import data_dir
+
+    plan = ShopPlan(spark, data_dir("odd"))
+    dense = panel_ops.dense_panel(plan.shop.customers, plan.shop.products, plan.known_purchases).drop("month_label")
+    filtered = panel_ops.active_from_dense(dense)
+    pair_first = plan.active_panel
+    assert filtered.count() == pair_first.count()
+    assert filtered.exceptAll(pair_first).count() == 0
+
+
+def test_top_k_report_starts_with_best_seller(spark, shop):
+    from basketcast.operators import sales as sales_ops
+    from basketcast.sources.tables import Shop
+
+    tables = Shop(spark, shop)
+    per_name = sales_ops.product_sales(sales_ops.distinct_lines(tables.order_details), tables.products)
+    top = [(r.product_name, r.units) for r in sales_ops.top_products(per_name, 2).collect()]
+    assert top == [("Tea", 10), ("Jam", 9)]
