@@ -224,7 +224,7 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven model features and the label of every active-panel row, also written as
     CSV with a header to a new workspace folder."""
     table = ShopPlan(spark, base_dir).feature_table
-    table.write.mode("overwrite").option("header", True).csv(new_folder(spark, "features"))
+    files.write_csv(table, new_folder(spark, "features"))
     return table
 
 

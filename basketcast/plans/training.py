@@ -105,7 +105,7 @@ def write_prepared(plan: ShopPlan, folder: str) -> DataFrame:
     plan.history_pairs.write.mode("overwrite").parquet(f"{folder}/history_pairs")
     encoding.write_encoders(plan.encoders, f"{folder}/encoders")
     table = plan.feature_table
-    table.write.mode("overwrite").option("header", True).csv(f"{folder}/features")
+    files.write_csv(table, f"{folder}/features")
     counts = class_count_report(plan)
     counts.write.mode("overwrite").parquet(f"{folder}/class_counts")
     for r in counts.collect():

@@ -34,9 +34,28 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+# An unquoted empty field means null and a quoted one ("") the empty text; the reader
+# maps null to this character, which text fields do not contain, so that "" stays "".
+_NULL_MARK = "\u0000"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV text with a header row, overwriting what was there.  Values keep their
+    leading and trailing spaces (Spark's writer trims them unless told not to), and
+    empty text is written quoted so that it is not read back as null."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
 def write_history_csv(panel: DataFrame, path: str) -> None:
     """The scoring history as CSV text with a header row, overwriting what was there."""
-    panel.select(*PANEL.fieldNames()).write.mode("overwrite").option("header", True).csv(path)
+    write_csv(panel.select(*PANEL.fieldNames()), path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +65,9 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NULL_MARK)
         .csv(path)
     )
 

@@ -64,3 +64,15 @@ def test_strict_validation(spark):
     df = spark.createDataFrame(rows, "request_id long, customer_id string, product_id long, order_month int")
     got = {r.request_id: r.error for r in requests.strict_validation(df).collect()}
     assert got == {1: None, 2: "customer_id", 3: "product_id", 4: "order_month", 5: "order_month", 6: "customer_id"}
+
+
+def test_csv_history_keeps_text_exactly(spark, scratch):
+    from basketcast.sources import files
+
+    # made-up ids with padding, quotes, commas, non-ASCII letters and an empty text
+    ids = [" abc ", 'q"uote', "a,b", "ÄÖÜ", "", None]
+    rows = [(c, i, (i % 12) + 1, i % 2) for i, c in enumerate(ids)]
+    panel = spark.createDataFrame(rows, "customer_id string, product_id bigint, order_month int, has_purchased int")
+    files.write_history_csv(panel, scratch + "/history")
+    back = files.read_history_csv(spark, scratch + "/history")
+    assert sorted(back.collect(), key=str) == sorted(panel.collect(), key=str)
