@@ -9,7 +9,6 @@ session has a single machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,12 +72,3 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_folder(spark, "tables", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can read the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
