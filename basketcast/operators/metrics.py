@@ -20,9 +20,11 @@ from basketcast.operators.ranking import positions, running_totals
 
 def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row per distinct score: positives and negatives with that score, and the
-    ascending sort key of the descending threshold order."""
+    ascending sort key of the descending threshold order.  Rows without a score or a
+    label cannot be placed on the curve and are left out."""
     return (
-        df.groupBy(F.col(score).cast("double").alias("threshold"))
+        df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+        .groupBy(F.col(score).cast("double").alias("threshold"))
         .agg(
             F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
             F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),

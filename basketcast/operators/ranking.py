@@ -75,9 +75,8 @@ def sampled_bounds(df: DataFrame, cols: Sequence[str], rows: int, rows_per_bucke
         return []
     wanted = buckets * SAMPLES_PER_BUCKET
     fraction = min(1.0, wanted / max(rows, 1))
-    sample = sorted(
-        tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=seed).limit(2 * wanted).collect()
-    )
+    drawn = df.select(*cols).dropna().sample(fraction=fraction, seed=seed).limit(2 * wanted)
+    sample = sorted(tuple(r) for r in drawn.collect())
     if len(sample) < 2:
         return []
     step = len(sample) / buckets
@@ -101,8 +100,8 @@ def positions(
     """Add ``out``: the 0-based position of each row within its group when sorted by
     ``order_cols`` ascending.
 
-    Rows must be unique in ``group_cols + order_cols``; then the numbering does not
-    depend on partitioning.  ``bucket`` must be non-decreasing in the sort order
+    Rows must be unique in ``group_cols + order_cols`` and the order columns non-null;
+    then the numbering does not depend on partitioning.  ``bucket`` must be non-decreasing in the sort order
     within a group; when omitted, bounds are sampled from the data (one count and
     one bounded sample reach the driver).  ``max_rows``, an upper bound on the rows
     known to the caller, skips the count and the sample when one bucket is enough.
