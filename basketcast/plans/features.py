@@ -249,13 +249,13 @@ def _requests(plan: ShopPlan) -> DataFrame:
 def history_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous-month flag and three-month mean for every scoring request."""
     plan = ShopPlan(spark, base_dir)
-    return history.lookup_in_pairs(_requests(plan), plan.history_pairs, include_current=True)
+    return history.lookup_in_month_sets(_requests(plan), plan.pair_months, include_current=True)
 
 
 def history_asof_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
     """History lookup with the leak-free mean of the three months before."""
     plan = ShopPlan(spark, base_dir)
-    return history.lookup_in_pairs(_requests(plan), plan.history_pairs, include_current=False)
+    return history.lookup_in_month_sets(_requests(plan), plan.pair_months, include_current=False)
 
 
 def history_slice(
@@ -288,14 +288,14 @@ def apply_encoders(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model feature row of each scoring request, in training order."""
     plan = ShopPlan(spark, base_dir)
-    rows = requests.request_features(_requests(plan), plan.history_pairs, plan.encoders)
+    rows = requests.request_features(_requests(plan), plan.pair_months, plan.encoders)
     return rows.select("request_id", *features.FEATURES, "usable")
 
 
 def verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict text of each request from the model-free rule's prediction."""
     plan = ShopPlan(spark, base_dir)
-    rows = requests.request_features(_requests(plan), plan.history_pairs, plan.encoders)
+    rows = requests.request_features(_requests(plan), plan.pair_months, plan.encoders)
     return requests.rule_verdicts(rows)
 
 

@@ -4,8 +4,8 @@ A published version is one folder with everything scoring needs, written togethe
 that a scorer never mixes a model with another run's encoders or history:
 
   <version>/history/      active panel as CSV with header (the scoring history)
-  <version>/history_pairs/ the same history as one sorted array per pair (Parquet),
-                          which scoring joins directly
+  <version>/month_sets/   the same history as each pair's set of purchase months
+                          (Parquet), which scoring joins directly
   <version>/encoders/     customer, product and pair dictionaries (Parquet)
   <version>/features/     the feature table as CSV with header
   <version>/class_counts/ dense and active class counts (the panel report)
@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_PARAMS = model.TreeParams()
 MAX_BINS = 64
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 # A small grid for routine tuning runs; FULL_GRID in basketcast.operators.model holds
 # the full 2,187-candidate grid.
 QUICK_GRID = {
@@ -77,7 +77,7 @@ class Published:
     model: PipelineModel
     encoders: encoding.Encoders
     history: DataFrame
-    history_pairs: DataFrame
+    month_sets: DataFrame
     options: dict
 
 
@@ -102,7 +102,7 @@ def class_count_report(plan: ShopPlan) -> DataFrame:
 def write_prepared(plan: ShopPlan, folder: str) -> DataFrame:
     """Write history, encoders, feature table and class counts; return the feature table."""
     files.write_history_csv(plan.active_panel, f"{folder}/history")
-    plan.history_pairs.write.mode("overwrite").parquet(f"{folder}/history_pairs")
+    plan.pair_months.write.mode("overwrite").parquet(f"{folder}/month_sets")
     encoding.write_encoders(plan.encoders, f"{folder}/encoders")
     table = plan.feature_table
     files.write_csv(table, f"{folder}/features")
@@ -198,7 +198,7 @@ def load_published(spark: SparkSession, folder: str) -> Published:
         model=PipelineModel.load(f"{folder}/model"),
         encoders=encoding.read_encoders(spark, f"{folder}/encoders"),
         history=files.read_history_csv(spark, f"{folder}/history"),
-        history_pairs=spark.read.parquet(f"{folder}/history_pairs"),
+        month_sets=spark.read.parquet(f"{folder}/month_sets"),
         options=options,
     )
 

@@ -74,3 +74,22 @@ def test_approx_undersample_keeps_minority(spark):
     counts = {r[0]: r[1] for r in kept.groupBy("has_purchased").count().collect()}
     assert counts[1] == 200
     assert abs(counts[0] - 200) <= 3 * math.sqrt(2000 * 0.1 * 0.9)
+
+
+def test_month_set_lookup_equals_generic_lookup(spark):
+    from basketcast.operators import history
+    from basketcast.plans.common import ShopPlan
+    from tests.oracle import data_dir
+
+    plan = ShopPlan(spark, data_dir("odd"))
+    pairs = plan.pair_months.select("customer_id", "product_id").limit(300)
+    months = spark.createDataFrame(
+        [(m,) for m in (-2147483648, -1, 0, 1, 2, 3, 7, 12, 13, 99, 2147483647, None)], "order_month int"
+    )
+    unknown = spark.createDataFrame([("nobody", 1)], "customer_id string, product_id long")
+    reqs = pairs.unionByName(unknown).crossJoin(months)
+    for include in (True, False):
+        fast = history.lookup_in_month_sets(reqs, plan.pair_months, include_current=include)
+        generic = history.lookup_history(reqs, plan.active_panel, include_current=include)
+        assert fast.count() == generic.count() == reqs.count()
+        assert fast.exceptAll(generic).count() == 0
