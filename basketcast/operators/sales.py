@@ -60,43 +60,51 @@ def sales_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: total revenue and units over all lines, and the best seller with its
-    units; no row when no line joins a product."""
-    return summary_row(sales_totals(lines), product_sales(lines, products))
-
+def sales_by_name(lines: DataFrame, products: DataFrame, pre_aggregate: bool = True) -> DataFrame:
+    """Units and exact revenue per product name over all lines; lines of unknown or
+    missing products form the null-name group, which counts toward totals only.
 
-def summary_row(totals: DataFrame, sales_by_name: DataFrame) -> DataFrame:
-    """Combine the one-row totals (``revenue``, ``units``) and the units per product
-    name into the summary row.
-
-    The two results are combined by a union and one aggregate rather than a join
-    without keys.
+    With ``pre_aggregate`` the lines are first summed per product id, so the join and
+    the name grouping see one row per product (a streaming query, which allows one
+    aggregation, passes False).
     """
-    left = totals.select(
-        F.col("revenue").cast("decimal(38,2)").alias("total_sales_amount"),
-        F.col("units").cast("long").alias("total_items_sold"),
-        F.lit(None).cast("string").alias("most_sold_product"),
-        F.lit(None).cast("long").alias("most_sold_quantity"),
-        F.lit(False).alias("_top"),
-    )
-    top = best_seller(sales_by_name).select(
-        F.lit(None).cast("decimal(38,2)").alias("total_sales_amount"),
-        F.lit(None).cast("long").alias("total_items_sold"),
-        F.col("product_name").alias("most_sold_product"),
-        F.col("units").cast("long").alias("most_sold_quantity"),
-        F.lit(True).alias("_top"),
+    revenue = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
+    if pre_aggregate:
+        lines = lines.groupBy("product_id").agg(F.sum("quantity").alias("quantity"), F.sum(revenue).alias("revenue"))
+        revenue = F.col("revenue")
+    named = lines.join(products.select("product_id", "product_name"), "product_id", "left")
+    return named.groupBy("product_name").agg(F.sum("quantity").alias("units"), F.sum(revenue).alias("revenue"))
+
+
+def summary_from_names(per_name: DataFrame) -> DataFrame:
+    """The one-row summary from :func:`sales_by_name`, in a single aggregate: totals
+    over every group, and the best seller as the minimum of an ordering struct in
+    which the null-name group and null units sort last.  No row when no line names a
+    product."""
+    best = F.min(
+        F.struct(
+            F.col("product_name").isNull().alias("_no_name"),
+            F.col("units").isNull().alias("_no_units"),
+            (-F.col("units")).alias("_neg_units"),
+            F.col("product_name").alias("product_name"),
+            F.col("units").alias("units"),
+        )
     )
-    one = left.unionByName(top).agg(
-        F.max("total_sales_amount").alias("total_sales_amount"),
-        F.max("total_items_sold").alias("total_items_sold"),
-        F.max_by("most_sold_product", "_top").alias("most_sold_product"),
-        F.max_by("most_sold_quantity", "_top").alias("most_sold_quantity"),
-        F.max("_top").alias("_has_top"),
+    one = per_name.agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("units").cast("long").alias("units"),
+        best.alias("best"),
     )
-    return one.where(F.col("_has_top")).select(
-        F.col("total_sales_amount").cast("double").alias("total_sales_amount"),
-        F.col("total_items_sold").cast("long").alias("total_items_sold"),
-        "most_sold_product",
-        F.col("most_sold_quantity").cast("long").alias("most_sold_quantity"),
+    return one.where(F.col("best.product_name").isNotNull()).select(
+        F.col("revenue").cast("double").alias("total_sales_amount"),
+        F.col("units").alias("total_items_sold"),
+        F.col("best.product_name").alias("most_sold_product"),
+        F.col("best.units").cast("long").alias("most_sold_quantity"),
     )
+
+
+def sales_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row: total revenue and units over all lines, and the best seller with its
+    units; no row when no line joins a product.  The distinct lines are shuffled once:
+    totals and best seller come from the same per-name aggregate."""
+    return summary_from_names(sales_by_name(lines, products))

@@ -11,7 +11,6 @@ same snapshot.  Restarts resume from the checkpoint without loss or double count
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketcast.operators import sales
@@ -30,33 +29,17 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def sales_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming units and revenue per product name; lines of unknown products land
-    in the null-name group, which counts toward the totals only."""
-    distinct = lines.dropDuplicates(sales.LINE_COLUMNS)
-    named = distinct.join(products.select("product_id", "product_name"), "product_id", "left")
-    revenue = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
-    return named.groupBy("product_name").agg(
-        F.sum("quantity").alias("units"),
-        F.sum(revenue).alias("revenue"),
-    )
-
-
-def summary_of(per_name: DataFrame) -> DataFrame:
-    totals = per_name.agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("units").cast("long").alias("units")
-    )
-    known = per_name.where(F.col("product_name").isNotNull()).select("product_name", "units")
-    return sales.summary_row(totals, known)
-
-
 def start_summary(lines: DataFrame, products: DataFrame, output: SnapshotTable, checkpoint: str) -> None:
     """Run the summary over every available line, publishing after each batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        output.commit(summary_of(batch), number=batch_id)
+        output.commit(sales.summary_from_names(batch), number=batch_id)
 
-    writer = sales_by_name(lines, products).writeStream.outputMode("complete").foreachBatch(publish)
+    # Exact repeats count once even across batches: deduplication keeps the seen lines
+    # in the stream's state.
+    distinct = lines.dropDuplicates(sales.LINE_COLUMNS)
+    per_name = sales.sales_by_name(distinct, products, pre_aggregate=False)
+    writer = per_name.writeStream.outputMode("complete").foreachBatch(publish)
     run_available(writer, checkpoint)
 
 
