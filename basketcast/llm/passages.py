@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.session import materialize
@@ -35,7 +35,8 @@ HASHES = 5
 _WIDTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
 _BLOCK = 1 << 20
 _SEEDS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) for i in range(HASHES)], dtype=np.uint64)
-_LINK = "rank long, key long, span long, hash int, to_rank long, to_key long"
+_LINK = "rank long, key long, span long, hash int, to_rank long, to_key long, to_span long"
+_PAIR = "key long, to_key long, rank long, to_rank long, first long, last long, to_first long, to_last long"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -110,7 +111,10 @@ def _batch_windows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     head = np.r_[True, value[1:] != value[:-1]][: value.size]
     at = np.maximum.accumulate(np.where(head, np.arange(value.size), 0))
     kept = head | (key != key[at])
-    return {"value": value, "rank": rank, "key": key, "span": span, "to_rank": rank[at], "to_key": key[at], "open": head, "kept": kept}
+    return {"value": value, "rank": rank, "key": key, "span": span, "open": head, "kept": kept} | {
+        # Only links name another document; what is zero takes next to no room.
+        f"to_{name}": np.where(head, 0, column[at]) for name, column in (("rank", rank), ("key", key), ("span", span))
+    }
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,43 +128,46 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _link_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from sorted windows to the first one with the same minimum, and the links
     that the batches made already."""
-    before = np.zeros((3, 0), dtype=np.int64)
+    before = np.zeros((4, 0), dtype=np.int64)
     for batch in batches:
         rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         opened = rows["open"].astype(bool)
-        value, rank, key = (np.r_[b, rows[n][opened]] for b, n in zip(before, ("value", "rank", "key")))
+        value, *first = (np.r_[b, rows[n][opened]] for b, n in zip(before, ("value", "rank", "key", "span")))
         head = np.r_[True, value[1:] != value[:-1]][: value.size]
         at = np.maximum.accumulate(np.where(head, np.arange(value.size), 0))
         held = before.shape[1]
         if value.size:
-            before = np.array([[value[-1]], [rank[at[-1]]], [key[at[-1]]]])
-        rows["to_rank"], rows["to_key"] = rows["to_rank"].copy(), rows["to_key"].copy()
-        rows["to_rank"][opened], rows["to_key"][opened] = rank[at][held:], key[at][held:]
+            before = np.array([[value[-1]], *([column[at[-1]]] for column in first)])
+        for name, column in zip(("to_rank", "to_key", "to_span"), first):
+            rows[name] = rows[name].copy()
+            rows[name][opened] = column[at][held:]
         linked = rows["key"] != rows["to_key"]
         out = {name: rows[name][linked] for name in ("rank", "key", "span")}
-        out |= {"hash": (rows["value"][linked] & 7).astype(np.int32)} | {n: rows[n][linked] for n in ("to_rank", "to_key")}
+        out |= {"hash": (rows["value"][linked] & 7).astype(np.int32)} | {n: rows[n][linked] for n in ("to_rank", "to_key", "to_span")}
         yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in out.items()})
 
 
 def candidate_pairs(sequences: DataFrame) -> DataFrame:
-    """(key, to_key, rank, to_rank): documents and the earlier ones (``to_key``) that share
+    """(key, to_key, rank, to_rank, and the parts to compare): documents and the earlier ones (``to_key``) that share
     minima with them, where two hash functions or more find some in overlapping windows.
     The hash functions may have found different earlier documents."""
-    schema = "value long, rank long, key long, span long, to_rank long, to_key long, open boolean"
+    schema = "value long, rank long, key long, span long, open boolean, to_rank long, to_key long, to_span long"
     windows = sequences.select("rank", "key", "codes").mapInArrow(_windows, schema)
     dealt = windows.repartition(F.when(F.col("open"), F.col("value")).otherwise(F.col("key")))
     links = dealt.sortWithinPartitions("value", "rank", "key").mapInArrow(_link_equal, _LINK)
-    marks = F.collect_set(F.struct("span", "hash", "to_rank", "to_key")).alias("marks")
+    marks = F.collect_set(F.struct("span", "hash", "to_rank", "to_key", "to_span")).alias("marks")
     of_document = links.groupBy("key", "rank").agg(marks)
-    return of_document.mapInArrow(_supported, "key long, to_key long, rank long, to_rank long")
+    return of_document.mapInArrow(_supported, _PAIR)
 
 
 def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partners of each document whose windows overlap one of another hash function."""
+    """The partners of each document whose windows overlap one of another hash function,
+    and the part of either text that those windows cover: no passage with the shared
+    minimum reaches beyond it."""
     for batch in batches:
         rows = []
         lengths = batch.column("marks").value_lengths().to_numpy(zero_copy_only=False)
-        span, hashes, to_rank, to_key = (f.to_numpy(zero_copy_only=False) for f in batch.column("marks").flatten().flatten())
+        span, hashes, to_rank, to_key, to_span = (f.to_numpy(zero_copy_only=False) for f in batch.column("marks").flatten().flatten())
         start = 0
         for key, rank, size in zip(batch.column("key").to_pylist(), batch.column("rank").to_pylist(), lengths.tolist()):
             part = slice(start, start + size)
@@ -170,10 +177,16 @@ def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in np.unique(own):
                 same = own == i
                 others[same] -= _overlaps(first[same], last[same], first[same], last[same])
-            partners = np.unique(np.stack([to_key[part], to_rank[part]])[:, others > 0], axis=1)
-            rows.append(np.stack([np.full(partners.shape[1], key), partners[0], np.full(partners.shape[1], rank), partners[1]]))
-        columns = np.concatenate(rows, axis=1) if rows else np.zeros((4, 0), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "to_key", "rank", "to_rank"])
+            part = np.flatnonzero(others > 0) + part.start
+            if not part.size:
+                continue
+            part = part[np.argsort(to_key[part], kind="stable")]
+            head = np.flatnonzero(np.r_[True, to_key[part][1:] != to_key[part][:-1]])
+            top = part[head]
+            ends = [f(x, head) for s in (span[part], to_span[part]) for f, x in ((np.minimum.reduceat, s >> 32), (np.maximum.reduceat, s & 0xFFFFFFFF))]
+            rows.append(np.stack([np.full(top.size, key), to_key[top], np.full(top.size, rank), to_rank[top], *ends]))
+        columns = np.concatenate(rows, axis=1) if rows else np.zeros((8, 0), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _PAIR.split(", ")])
 
 
 def _overlaps(first: np.ndarray, last: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -213,9 +226,10 @@ def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, in
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for key, rank, to_rank, codes, to_codes in zip(*(batch.column(n) for n in ("key", "rank", "to_rank", "codes", "to_codes"))):
-            later, earlier = (np.frombuffer(c.as_py(), np.uint16) for c in (codes, to_codes))
-            rows += [(key.as_py(), rank.as_py(), to_rank.as_py(), *span) for span in matching_spans(later, earlier)]
+        names = ("key", "rank", "to_rank", "first", "codes", "to_codes")
+        for key, rank, to_rank, start, codes, to_codes in zip(*(batch.column(n).to_pylist() for n in names)):
+            later, earlier = (np.frombuffer(c, np.uint16) for c in (codes, to_codes))
+            rows += [(key, rank, to_rank, start + first, count) for first, count in matching_spans(later, earlier)]
         columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "rank", "to_rank", "first_word", "n_words"])
 
@@ -226,6 +240,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "rank": F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long")})
 
 
+def _part(codes: str, first: str, last: str) -> Column:
+    """The codes of the words in the shingles from first to last."""
+    words = F.col(last) - F.col(first) + SHINGLE_WORDS
+    return F.col(codes).substr((2 * F.col(first) + 1).cast("int"), (2 * words).cast("int"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(key, rank, to_rank, first_word, n_words): passages of a document that an earlier
     one (``to_rank``, smaller or equal id) has too.
@@ -242,10 +262,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     coded = materialize(coded, docs.sparkSession, "word_codes").where(F.octet_length("codes") >= 2 * PASSAGE_WORDS)
     pairs = materialize(candidate_pairs(coded), docs.sparkSession, "passage_pairs")
     texts = coded.select(F.col("key").alias("_key"), "codes")
-    both = pairs.join(texts, F.col("key") == F.col("_key")).drop("_key")
-    both = both.join(texts.withColumnRenamed("codes", "to_codes"), F.col("to_key") == F.col("_key")).drop("_key")
+    both = pairs.join(texts, F.col("key") == F.col("_key")).select(
+        "to_key", "key", "rank", "to_rank", "first", "to_first", "to_last", _part("codes", "first", "last").alias("part")
+    )
+    both = both.join(texts, F.col("to_key") == F.col("_key")).select(
+        "key", "rank", "to_rank", "first", F.col("part").alias("codes"), _part("codes", "to_first", "to_last").alias("to_codes")
+    )
     schema = "key long, rank long, to_rank long, first_word long, n_words long"
-    return both.select("key", "rank", "to_rank", "codes", "to_codes").mapInArrow(_verify, schema).distinct()
+    return both.mapInArrow(_verify, schema).distinct()
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
