@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
+ROWS_AT_ONCE = 500
 SLICE_CHARS = 1 << 20
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -99,7 +100,7 @@ class MergeAutomaton:
                 if arc:
                     path.append(label)
                     break
-        if len(table) > 4 * CACHED_WORDS:
+        if len(table) > 2 * CACHED_WORDS:
             table.clear()
         labels, end = [], size
         while end > 0:
@@ -129,6 +130,7 @@ class BpeCodec:
         self._marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self._letters = byte_letters()
         self._known: dict[str, tuple[int, ...]] = {}
+        self._parts: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of the whole text; none for null or empty."""
@@ -161,8 +163,12 @@ class BpeCodec:
     def _plain(self, text: str) -> Iterator[int]:
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         for part in self._split.findall(lowered):
-            letters = "".join([self._letters[b] for b in part.encode("utf-8")])
-            yield from map(self.ids.__getitem__, self.automaton.encode(letters))
+            if (ids := self._parts.get(part)) is None:
+                if len(self._parts) > CACHED_WORDS:
+                    self._parts.clear()
+                letters = "".join([self._letters[b] for b in part.encode("utf-8")])
+                ids = self._parts[part] = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
+            yield from ids
 
 
 def _words(text: str | None) -> Iterator[list[str]]:
@@ -194,7 +200,8 @@ def with_token_ids(docs: DataFrame, column: str = "token_ids", tokenizer_file: s
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(path)
         for batch in texts:
-            yield pd.Series([codec.encode(t) for t in batch], dtype=object)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                yield pd.Series([codec.encode(t) for t in batch[start : start + ROWS_AT_ONCE]], dtype=object)
 
     encode.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
     # Marked as not deterministic only so that the plan never runs it once per use.
@@ -208,7 +215,9 @@ def with_decoded_text(encoded: DataFrame, column: str = "decoded", ids: str = "t
     def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(path)
         for batch in rows:
-            yield pd.Series(["" if r is None else codec.decode(r) for r in batch], dtype=object)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch[start : start + ROWS_AT_ONCE]
+                yield pd.Series(["" if r is None else codec.decode(r) for r in part], dtype=object)
 
     decode.__annotations__ = {"rows": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return encoded.withColumn(column, F.pandas_udf(decode, "string")(ids))
