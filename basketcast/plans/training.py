@@ -81,14 +81,6 @@ class Published:
     options: dict
 
 
-def _cardinalities(enc: encoding.Encoders) -> dict[str, int]:
-    return {
-        "customer_code": enc.customer.count(),
-        "product_code": enc.product.count(),
-        "pair_code": enc.pair.count(),
-    }
-
-
 def class_count_report(plan: ShopPlan) -> DataFrame:
     """Class counts before (dense panel, closed form) and after the active-pair filter."""
     shop = plan.shop
@@ -141,7 +133,7 @@ def split_rows(plan: ShopPlan) -> DataFrame:
 def fit_on_split(plan: ShopPlan, split: DataFrame, params: model.TreeParams) -> PipelineModel:
     train = split.where(~F.col("is_test"))
     weight = sampling.class_weight(split).collect()[0]["pos_weight"]
-    return model.fit(train, params, _cardinalities(plan.encoders), MAX_BINS, pos_weight=weight)
+    return model.fit(train, params, MAX_BINS, pos_weight=weight)
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
@@ -345,13 +337,14 @@ def grid_search_fit(
     all training rows, and report the candidates."""
     split = split_rows(plan)
     train = sampling.cv_folds(split.where(~F.col("is_test")), folds, sampling_plan.FOLD_SEED)
-    card = _cardinalities(plan.encoders)
-    data = model.with_code_metadata(model.training_frame(train), card, MAX_BINS)
+    data = model.training_frame(train)
     candidates = model.grid_candidates(grid)
     estimator = model.build_pipeline(candidates[0], MAX_BINS)
     gbt = estimator.getStages()[-1]
     maps = [{getattr(gbt, k): v for k, v in c.spark_params().items()} for c in candidates]
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
+    )
     cv = CrossValidator(
         estimator=estimator,
         estimatorParamMaps=maps,
