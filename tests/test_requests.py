@@ -23,6 +23,13 @@ BODIES = [
     (11, '{\n "customer_id": "T\\u00dcV",\n "product_id": 1e1,\n "order_month": -1\n}', ("TÜV", 10, -1, None)),
     (12, '{"customer_id": null, "product_id": 7, "order_month": 1}', (None, None, None, "customer_id")),
     (13, '{"customer_id": "X", "product_id": "7.0", "order_month": 1}', (None, None, None, "product_id")),
+    (14, '{"customer_id": "X", "product_id": 7, "order_month": 1} and more', (None, None, None, "malformed")),
+    (15, '{"customer_id": "X", "product_id": 7, "order_month": 1}}', (None, None, None, "malformed")),
+    (16, '{"customer_id": "X", "product_id": 7, "order_month": 1}{"a": 1}', (None, None, None, "malformed")),
+    (17, '{"customer_id": "X", "product_id": 7, "product_id": 8, "order_month": 1}', ("X", 8, 1, None)),
+    (18, '{"customer_id": "X", "product_id": "12\\n", "order_month": 1}', (None, None, None, "product_id")),
+    (19, '{"customer_id": "X", "product_id": 3.0000000000000000001, "order_month": 1}', (None, None, None, "product_id")),
+    (20, '{"customer_id": "X", "product_id": 3.000, "order_month": 1}', ("X", 3, 1, None)),
 ]
 
 
