@@ -9,7 +9,7 @@ from basketcast.operators import encoding, features, history, requests
 from basketcast.operators.panel import PAIR
 from basketcast.plans.common import ShopPlan
 from basketcast.plans.panel import PANEL_PREFIX
-from basketcast.session import materialize, new_folder
+from basketcast.session import new_folder
 from basketcast.sources import files
 
 _W = "PARTITION BY customer_id, product_id ORDER BY order_month"
@@ -332,9 +332,7 @@ def feature_parity_check(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("prev_month_purchase").alias("train_prev"),
         F.col("rolling_3month").alias("train_rolling"),
     )
-    # Written once, then filtered: a filter on the looked-up columns would otherwise be
-    # pushed below the lookup and repeat the per-row history scan for every reference.
-    looked = materialize(history.lookup_history(trained, plan.active_panel, include_current=True), spark, "parity")
+    looked = history.lookup_in_month_sets(trained, plan.pair_months, include_current=True)
     differs = (
         ~F.col("has_history")
         | F.col("prev_month_purchase").isNull()
