@@ -123,7 +123,7 @@ def subword_rows(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
 class _Bag:
     """A training text: its subword rows in word order, with their weights."""
 
-    def __init__(self, text: str, size: int, lower: bool, repeats: bool):
+    def __init__(self, text: str, size: int, lower: bool, repeats: bool, by_word: bool):
         words = [w for part in text_words(text, lower) for w in part]
         self.n_words = len(words)
         if not words:
@@ -137,8 +137,11 @@ class _Bag:
             rows, at = np.r_[rows, np.full(extra.size, size)], np.r_[at, extra]
             weight = np.r_[weight, np.full(extra.size, 0.5)]
         order = np.argsort(at, kind="stable")
-        self.rows, self.at, self.weight = rows[order].astype(np.int32), at[order].astype(np.int32), weight[order]
+        self.rows, self.at, self.weight = rows[order].astype(np.int32), at[order].astype(np.int32), weight[order].astype(np.float32)
         self.whole = None
+        if not by_word:
+            self.whole = self.passage(0, self.n_words)
+            del self.rows, self.at, self.weight
 
     def passage(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct rows of the words first..last-1, with their weights in the mean."""
@@ -146,7 +149,7 @@ class _Bag:
             return self.whole
         a, b = np.searchsorted(self.at, [first, last])
         rows, at = np.unique(self.rows[a:b], return_inverse=True)
-        found = rows, np.bincount(at, self.weight[a:b]) / (last - first)
+        found = rows, (np.bincount(at, self.weight[a:b]) / (last - first)).astype(np.float32)
         if last - first == self.n_words:
             self.whole = found
         return found
@@ -182,7 +185,7 @@ def train(
     table = rng.normal(0, 0.01, (size + 1, dim))
     softmax = rng.normal(0, 0.3, (dim, 2))
     softmax[:, 0] = -softmax[:, 1]
-    bags = [_Bag(t, size, lower, repeats) for t in texts]
+    bags = [_Bag(t, size, lower, repeats, by_word=window is not None) for t in texts]
     bias, steps = np.zeros(2), 0
     epochs = max(4, -(-least_steps // max(1, len(bags))))
     for epoch in range(epochs):
