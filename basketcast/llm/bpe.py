@@ -31,6 +31,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 CACHED_WORDS = 350_000
 ROWS_AT_ONCE = 500
+#: Last letters by which the labels that may end at a place are looked up.
+TAIL = 4
 SLICE_CHARS = 1 << 20
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -57,8 +59,9 @@ class MergeAutomaton:
             if a + b in self.born:
                 raise ValueError(f"two merges make {a + b!r}")
             self.born[a + b], self.halves[a + b], self.gadgets[a, b] = step, (a, b), step
-            size = len(a + b) - (len(WORD_END) if b.endswith(WORD_END) else 0)
-            lengths.setdefault(_tail(a + b), set()).add(size)
+            lengths.setdefault(_tail(a + b, TAIL), set()).add(_size(a + b))
+        for tail, sizes in lengths.items():
+            sizes.update(n for n in range(2, _size(tail)) if _tail(tail, n) in self.born)
         self.lengths = {tail: tuple(sorted(sizes, reverse=True)) for tail, sizes in lengths.items()}
         self.table: dict[str, bool] = {}
 
@@ -84,10 +87,15 @@ class MergeAutomaton:
         """The labels of the one path that spells the word."""
         size, text = len(word), word + WORD_END
         path: list[str] = [""]
-        table, lengths, born = self.table, self.lengths, self.born
+        table, lengths, born = self.table, self.lengths.get, self.born
         for end in range(1, size + 1):
             stop = end if end < size else None
-            for n in (*lengths.get(text[max(0, end - 2) : stop], ()), 1):
+            tail = end - TAIL if end > TAIL else 0
+            sizes = lengths(text[tail:stop])
+            while sizes is None and tail < end - 2:
+                tail += 1
+                sizes = lengths(text[tail:stop])
+            for n in (*(sizes or ()), 1):
                 start = end - n
                 if start < 0:
                     continue
@@ -109,9 +117,14 @@ class MergeAutomaton:
         return labels[::-1]
 
 
-def _tail(label: str) -> str:
-    """The last two letters of a label, with its word end."""
-    return label[-2 - len(WORD_END) :] if label.endswith(WORD_END) else label[-2:]
+def _size(label: str) -> int:
+    """Letters of a label, without its word end."""
+    return len(label) - (len(WORD_END) if label.endswith(WORD_END) else 0)
+
+
+def _tail(label: str, letters: int) -> str:
+    """The last letters of a label, with its word end."""
+    return label[max(0, _size(label) - letters) :]
 
 
 class BpeCodec:
@@ -160,7 +173,8 @@ class BpeCodec:
             start = mark.end()
         return (*ids, *self._plain(word[start:]))
 
-    def _plain(self, text: str) -> Iterator[int]:
+    def _plain(self, text: str) -> list[int]:
+        found: list[int] = []
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         for part in self._split.findall(lowered):
             if (ids := self._parts.get(part)) is None:
@@ -168,7 +182,8 @@ class BpeCodec:
                     self._parts.clear()
                 letters = "".join([self._letters[b] for b in part.encode("utf-8")])
                 ids = self._parts[part] = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
-            yield from ids
+            found += ids
+        return found
 
 
 def _words(text: str | None) -> Iterator[list[str]]:
