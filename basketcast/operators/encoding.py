@@ -33,24 +33,24 @@ class Encoders:
 
 
 def fit_dictionary(
-    values: DataFrame, rows_per_bucket: int | None = None, max_rows: int | None = None
+    values: DataFrame, rows_per_range: int | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """(value, code) for the distinct non-null values of a one-column frame ``value``."""
     distinct = values.where(F.col("value").isNotNull()).distinct()
-    ranked = positions(distinct, ["value"], out="code", rows_per_bucket=rows_per_bucket, max_rows=max_rows)
+    ranked = positions(distinct, ["value"], out="code", rows_per_range=rows_per_range, max_rows=max_rows)
     return ranked.select("value", "code")
 
 
-def fit_encoders(pairs: DataFrame, rows_per_bucket: int | None = None) -> Encoders:
+def fit_encoders(pairs: DataFrame, rows_per_range: int | None = None) -> Encoders:
     """Fit the three dictionaries on the distinct pairs of a panel (``customer_id``,
-    ``product_id``).  The pair count bounds all three dictionaries, so one count
-    decides whether they need more than one bucket."""
+    ``product_id``).  The pair count bounds all three dictionaries, so the rows
+    are counted once."""
     n_pairs = pairs.count()
     return Encoders(
-        customer=fit_dictionary(pairs.select(F.col("customer_id").alias("value")), rows_per_bucket, n_pairs),
-        product=fit_dictionary(pairs.select(F.col("product_id").alias("value")), rows_per_bucket, n_pairs),
+        customer=fit_dictionary(pairs.select(F.col("customer_id").alias("value")), rows_per_range, n_pairs),
+        product=fit_dictionary(pairs.select(F.col("product_id").alias("value")), rows_per_range, n_pairs),
         pair=fit_dictionary(
-            pairs.select(pair_key(F.col("customer_id"), F.col("product_id")).alias("value")), rows_per_bucket, n_pairs
+            pairs.select(pair_key(F.col("customer_id"), F.col("product_id")).alias("value")), rows_per_range, n_pairs
         ),
     )
 

@@ -1,9 +1,9 @@
 """Order versions, order lines and purchase months.
 
 The order extract can repeat a row or carry corrections: the current version of an
-order is its row with the greatest ``entered_at``.  Picking it is a hash aggregation
-on ``order_id`` with a partial (map-side) step, not a sort: each order has only a few
-versions, so no group is large.
+order is its row with the greatest ``entered_at``.  Picking it is an aggregation on
+``order_id`` with a partial (map-side) step: each order has only a few versions, so no
+group is large.
 """
 
 from __future__ import annotations
@@ -57,12 +57,9 @@ def purchase_months(headers: DataFrame, details: DataFrame) -> DataFrame:
     (order_id, product_id) before the join, which shrinks the shuffled side when an
     order repeats a product or a line is delivered twice.
     """
-    orders = current_orders(headers, ["order_id", "customer_id", "order_date", "entered_at"]).where(
-        F.col("order_date").isNotNull()
-    )
     lines = details.select("order_id", "product_id").distinct()
     return (
-        orders.join(lines, "order_id")
+        dated_orders(headers).join(lines, "order_id")
         .select(
             "customer_id",
             "product_id",
@@ -72,15 +69,21 @@ def purchase_months(headers: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def known_purchases(months: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase months whose customer and product exist, matched exactly as stored.
+def dated_orders(headers: DataFrame) -> DataFrame:
+    """(order_id, customer_id, order_date) of current orders that have a date."""
+    orders = current_orders(headers, ["order_id", "customer_id", "order_date", "entered_at"])
+    return orders.where(F.col("order_date").isNotNull()).drop("entered_at")
+
+
+def of_known(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows (purchases or pairs) whose customer and product exist, matched exactly as stored.
 
     Semi-joins keep the dimensions out of the output; Spark broadcasts a dimension
     side only when its measured size is under the broadcast threshold.
     """
-    return months.join(customers.select("customer_id"), "customer_id", "left_semi").join(
+    return rows.join(customers.select("customer_id"), "customer_id", "left_semi").join(
         products.select("product_id"), "product_id", "left_semi"
-    ).select("customer_id", "product_id", "order_month")
+    ).select(*rows.columns)
 
 
 def unmatched_order_lines(

@@ -37,6 +37,19 @@ def pair_months(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(*PAIR).agg(F.array_sort(F.collect_set("order_month")).alias(MONTHS_COL))
 
 
+def bought_months(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """What :func:`pair_months` gives for the lines of dated ``orders`` (one row per order).
+
+    The months of a pair travel as bits of one number, so repeated lines and orders fold
+    into it before the shuffle, which is on the whole pair: no customer or product gathers
+    in one task.
+    """
+    bit = F.call_function("shiftleft", F.lit(1), F.month("order_date"))
+    lines = orders.join(details.select("order_id", "product_id"), "order_id")
+    pairs = lines.groupBy(*PAIR).agg(F.bit_or(bit).alias("_bits"))
+    return pairs.select(*PAIR, F.filter(all_months(), lambda m: F.getbit("_bits", m) == 1).alias(MONTHS_COL))
+
+
 def expand_months(pairs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Twelve labelled rows per pair from its month set (null set: never bought);
     columns named in ``keep`` are carried along."""
@@ -156,8 +169,7 @@ def pair_purchase_counts(customers: DataFrame, products: DataFrame, known: DataF
 def approx_active_counts(known: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated active pairs and positives from HyperLogLog sketches.
 
-    Each executor sketches its rows and only the fixed-size sketches are merged, so
-    the estimate needs no shuffle of the purchases themselves.
+    Each task sketches its purchases and only the fixed-size sketches are merged.
     """
     return known.agg(
         F.approx_count_distinct(F.struct(*PAIR), relative_sd).cast("long").alias("active_pairs"),

@@ -1,15 +1,10 @@
-"""Global positions without a single-task window.
+"""Global positions and running totals without a single-task window.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into one task.
-Here rows are first split into order-preserving buckets, each bucket is numbered by
-its own window (one task per bucket), and a bucket's offset is the number of rows in
-the buckets before it.  Offsets come from a small per-bucket count table, so the rows
-themselves never meet in one place.
-
-Buckets come either from a caller's order-preserving expression (for example a hash
-prefix, which is uniform by construction) or from bounds drawn from a sample of the
-order columns.  The bounds are collected once and inlined as literals, so every pass
-over the rows sees the same buckets even if the input is recomputed.
+Here rows are dealt into sorted ranges, one task each, and written once together with
+their place in the range.  A row's position is then its place plus the number of rows in
+the ranges before its own.  The number of ranges follows from the number of rows, so a
+range has about the same size however large the table is.
 """
 
 from __future__ import annotations
@@ -20,143 +15,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-# Upper bound on rows numbered by one window task when bounds are sampled; a session
-# can override it with this setting.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-ROWS_PER_BUCKET_CONF = "spark.basketcast.rowsPerBucket"
-# Sample rows drawn per bucket to place the bounds.
-SAMPLES_PER_BUCKET = 40
-# At most this many buckets: the bound search stays a small generated expression and
-# the collected sample stays bounded; beyond it buckets simply grow.
-MAX_BUCKETS = 1024
-
-
-def _less_than(cols: Sequence[str], bound: Sequence) -> Column:
-    """Lexicographic ``(cols) < bound`` over several columns."""
-    expr = None
-    for i in range(len(cols) - 1, -1, -1):
-        here = F.col(cols[i]) < F.lit(bound[i])
-        if expr is None:
-            expr = here
-        else:
-            expr = here | ((F.col(cols[i]) == F.lit(bound[i])) & expr)
-    return expr
-
-
-def bucket_of(cols: Sequence[str], bounds: Sequence[Sequence]) -> Column:
-    """Index of the first bound greater than the row, by binary search.
-
-    Built as a balanced tree of ``when`` expressions: log2(len(bounds)) comparisons
-    per row, evaluated in generated code.
-    """
+from basketcast.session import materialize
+
+# Rows sorted by one task; a session can override it with this setting.
+DEFAULT_ROWS_PER_RANGE = 500_000
+ROWS_PER_RANGE_CONF = "spark.basketcast.rowsPerRange"
+RANGE = "_range"
+PLACE = "_place"
+# monotonically_increasing_id() holds the partition above this many bits of row number.
+_PLACE_BITS = 33
+
+
+def _in_ranges(df: DataFrame, cols: Sequence[str], rows_per_range: int | None, max_rows: int | None) -> DataFrame:
+    """``df``, written in sorted ranges of ``cols``, with the number of each row's range
+    and its place in it."""
+    spark = df.sparkSession
+    most = rows_per_range or int(spark.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
+    ranges = max(1, math.ceil((df.count() if max_rows is None else max_rows) / most))
+    ordered = df.repartitionByRange(ranges, *cols).sortWithinPartitions(*cols)
+    written = materialize(ordered.withColumn(PLACE, F.monotonically_increasing_id()), spark, "ranges")
+    return written.withColumn(RANGE, F.shiftright(PLACE, _PLACE_BITS)).withColumn(
+        PLACE, F.col(PLACE).bitwiseAND((1 << _PLACE_BITS) - 1)
+    )
+
 
-    def search(lo: int, hi: int) -> Column:
-        # bucket lies in [lo, hi]; bounds[lo..hi-1] separate the candidates
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(cols, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-def rows_per_bucket_of(df: DataFrame, given: int | None) -> int:
-    if given is not None:
-        return int(given)
-    configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
-    return int(configured) if configured else DEFAULT_ROWS_PER_BUCKET
-
-
-def sampled_bounds(df: DataFrame, cols: Sequence[str], rows: int, rows_per_bucket: int, seed: int = 7) -> list[tuple]:
-    """Bucket bounds from a bounded random sample of the order columns."""
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
-    if buckets == 1:
-        return []
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, wanted / max(rows, 1))
-    drawn = df.select(*cols).dropna().sample(fraction=fraction, seed=seed).limit(2 * wanted)
-    sample = sorted(tuple(r) for r in drawn.collect())
-    if len(sample) < 2:
-        return []
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
+def _before(ranged: DataFrame, **sums: Column) -> DataFrame:
+    """Totals over all earlier ranges, one row per range."""
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(RANGE).agg(*[total.alias(name) for name, total in sums.items()])
+    return totals.select(RANGE, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums])
 
 
 def positions(
     df: DataFrame,
     order_cols: Sequence[str],
     group_cols: Sequence[str] = (),
-    bucket: Column | None = None,
-    rows_per_bucket: int | None = None,
+    rows_per_range: int | None = None,
     out: str = "position",
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group when sorted by
     ``order_cols`` ascending.
 
-    Rows must be unique in ``group_cols + order_cols`` and the order columns non-null;
-    then the numbering does not depend on partitioning.  ``bucket`` must be non-decreasing in the sort order
-    within a group; when omitted, bounds are sampled from the data (one count and
-    one bounded sample reach the driver).  ``max_rows``, an upper bound on the rows
-    known to the caller, skips the count and the sample when one bucket is enough.
+    Rows must be unique in ``group_cols + order_cols`` and these columns non-null; then
+    the numbering does not depend on partitioning.  ``max_rows``, an upper bound on the
+    rows known to the caller, saves counting them.
     """
     group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    if bucket is None:
-        per_bucket = rows_per_bucket_of(df, rows_per_bucket)
-        if max_rows is not None and max_rows <= per_bucket:
-            bounds = []
-        else:
-            bounds = sampled_bounds(df, order_cols, df.count(), per_bucket)
-        bucket = bucket_of(order_cols, bounds) if bounds else F.lit(0)
-    tagged = df.withColumn(BUCKET, bucket)
-    keys = [*group_cols, BUCKET]
-    # Offsets: rows of all earlier buckets of the same group.  The count table has one
-    # row per (group, bucket), a size set by the bucket count, not by the data.
-    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys).orderBy(*order_cols)
-    numbered = tagged.withColumn("_local", F.row_number().over(within) - 1)
-    return (
-        numbered.join(F.broadcast(offsets), keys)
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop(BUCKET, "_offset", "_local")
-    )
+    ranged = _in_ranges(df, [*group_cols, *order_cols], rows_per_range, max_rows)
+    offsets = _before(ranged, _offset=F.count(F.lit(1)))
+    # One row per range, and a range holds many rows: small enough to broadcast.
+    numbered = ranged.join(F.broadcast(offsets), RANGE)
+    numbered = numbered.withColumn(out, (F.col("_offset") + F.col(PLACE)).cast("long")).drop(RANGE, PLACE, "_offset")
+    if group_cols:
+        # Written first, so that Spark knows its size when it chooses the join.
+        first = numbered.groupBy(*group_cols).agg(F.min(out).alias("_first"))
+        first = materialize(first, df.sparkSession, "group_starts")
+        numbered = numbered.join(first, group_cols).withColumn(out, F.col(out) - F.col("_first")).drop("_first")
+    return numbered.select(*df.columns, out)
 
 
 def running_totals(
     df: DataFrame,
     order_cols: Sequence[str],
     sums: Sequence[str],
-    rows_per_bucket: int | None = None,
+    rows_per_range: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>`` for each column in ``sums``: the total of ``c`` over all rows
     whose ``order_cols`` sort at or before this row's (ascending).
 
-    Rows must be unique in ``order_cols``.  Same bucketed scheme as :func:`positions`:
-    per-bucket totals become offsets, and each bucket keeps its own running window.
+    Rows must be unique in ``order_cols``.  Each range keeps its own running window, and
+    the totals of the ranges before it are added.
     """
-    order_cols = list(order_cols)
-    rows = df.count()
-    bounds = sampled_bounds(df, order_cols, rows, rows_per_bucket_of(df, rows_per_bucket))
-    bucket = bucket_of(order_cols, bounds) if bounds else F.lit(0)
-    tagged = df.withColumn(BUCKET, bucket)
-    totals = tagged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        BUCKET, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
-    )
-    within = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    running = tagged.select(*tagged.columns, *[F.sum(c).over(within).alias(f"_r_{c}") for c in sums])
-    out = running.join(F.broadcast(offsets), BUCKET)
-    return out.select(
+    ranged = _in_ranges(df, order_cols, rows_per_range, None)
+    offsets = _before(ranged, **{f"_o_{c}": F.sum(c) for c in sums})
+    within = Window.partitionBy(RANGE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    running = ranged.select("*", *[F.sum(c).over(within).alias(f"_r_{c}") for c in sums])
+    return running.join(F.broadcast(offsets), RANGE).select(
         *df.columns, *[(F.col(f"_o_{c}") + F.col(f"_r_{c}")).alias(f"{prefix}{c}") for c in sums]
     )

@@ -1,20 +1,21 @@
 """Class balancing, stratified splits and cross-validation folds.
 
 Random choices are orderings by a seeded hash of the row key: ``md5`` of the seed and
-the key columns, with the key itself as tie-break.  The choice is therefore the same on
-every run and every partitioning, and a plain SQL ``row_number() over (partition by
-class order by md5(...))`` picks the same rows.  Exact counts ("keep the first n of
-each class") use :func:`basketcast.operators.ranking.positions`, bucketed on a hash
-prefix: the hash is uniform, so buckets are balanced without sampling, and no class
-is numbered in a single task.
+the key columns.  The choice is therefore the same on every run and every partitioning,
+and a plain SQL ``row_number() over (partition by class order by md5(...))`` picks the
+same rows.  "The first n rows of each class" is a filter: rows are counted per hash
+prefix, only the prefix in which the n-th row falls is ranked, and every row below that
+row's hash is taken where it stands.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.operators.features import LABEL
@@ -22,6 +23,8 @@ from basketcast.operators.ranking import positions
 
 KEY = ["customer_id", "product_id", "order_month"]
 HASH = "_h"
+# Hex digits of the hash by which rows are counted first.
+PREFIX_DIGITS = 4
 
 
 def seeded_hash(seed: int, key: Sequence[str] = KEY) -> Column:
@@ -30,20 +33,28 @@ def seeded_hash(seed: int, key: Sequence[str] = KEY) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def hash_bucket_digits(rows: int, rows_per_bucket: int = 200_000) -> int:
-    """Hex digits of the hash prefix used as bucket: about ``rows_per_bucket`` rows each."""
-    buckets = max(1, rows // rows_per_bucket)
-    return max(1, min(6, math.ceil(math.log(buckets, 16)) if buckets > 1 else 1))
+def first_by_hash(df: DataFrame, seed: int, take: dict[int, int], label: str = LABEL, key: Sequence[str] = KEY) -> Column:
+    """Whether a row is among the first ``take[class]`` rows of its class in seeded-hash
+    order.  Classes that ``take`` doesn't name have no such rows.
 
-
-def rank_by_hash(
-    df: DataFrame, seed: int, group: Sequence[str], rows: int, key: Sequence[str] = KEY, out: str = "rank"
-) -> DataFrame:
-    """0-based rank of each row within ``group`` in seeded-hash order."""
-    digits = hash_bucket_digits(rows)
-    hashed = df.withColumn(HASH, seeded_hash(seed, key))
-    bucket = F.conv(F.substring(F.col(HASH), 1, digits), 16, 10).cast("long")
-    return positions(hashed, [HASH, *key], group_cols=group, bucket=bucket, out=out).drop(HASH)
+    One hash per class reaches the driver.  ``key`` must be unique in ``df``.
+    """
+    prefix, wanted = F.substring(HASH, 1, PREFIX_DIGITS), F.create_map(*[F.lit(x) for pair in take.items() for x in pair])[F.col(label)]
+    hashed = df.where(F.col(label).isin(list(take))).select(label, seeded_hash(seed, key).alias(HASH))
+    counts = hashed.groupBy(label, prefix.alias("_prefix")).agg(F.count(F.lit(1)).alias("_rows"))
+    running = counts.withColumn("_upto", F.sum("_rows").over(Window.partitionBy(label).orderBy("_prefix")))
+    before = F.col("_upto") - F.col("_rows")
+    cuts = running.where((F.col("_upto") > wanted) & (before <= wanted)).select(label, "_prefix", (wanted - before)).collect()
+    chosen = F.lit(False)
+    for c in take.keys() - {c for c, _, _ in cuts}:
+        chosen |= F.col(label) == c
+    if cuts:
+        inside = reduce(or_, [(F.col(label) == c) & (prefix == p) for c, p, _ in cuts])
+        ranked = positions(hashed.where(inside), [HASH], [label])
+        ends = ranked.where(reduce(or_, [(F.col(label) == c) & (F.col("position") == n) for c, _, n in cuts]))
+        for c, end in ends.select(label, HASH).collect():
+            chosen |= (F.col(label) == c) & (seeded_hash(seed, key) < end)
+    return chosen
 
 
 def class_sizes(df: DataFrame, label: str = LABEL) -> dict[int, int]:
@@ -62,11 +73,7 @@ def undersample(features: DataFrame, seed: int = 42, label: str = LABEL, key: Se
     keep = min(pos, neg)
     if keep == 0:
         return features.limit(0)
-    majority = 1 if pos > neg else 0
-    minority_rows = features.where(F.col(label) != majority)
-    ranked = rank_by_hash(features.where(F.col(label) == majority), seed, [label], max(pos, neg), key)
-    kept = ranked.where(F.col("rank") < keep).drop("rank")
-    return minority_rows.unionByName(kept)
+    return features.where(first_by_hash(features, seed, {0: keep, 1: keep}, label, key))
 
 
 def approx_undersample(
@@ -95,18 +102,14 @@ def stratified_split(
     if not sizes:
         return balanced.withColumn("is_test", F.lit(False))
     test_counts = {c: math.ceil(round(n * test_fraction, 9)) for c, n in sizes.items()}
-    threshold = F.create_map(*[x for c, t in test_counts.items() for x in (F.lit(c), F.lit(t))])
-    ranked = rank_by_hash(balanced, seed, [label], max(sizes.values()), key)
-    return ranked.withColumn("is_test", F.col("rank") < threshold[F.col(label)]).drop("rank")
+    return balanced.withColumn("is_test", first_by_hash(balanced, seed, test_counts, label, key))
 
 
 def cv_folds(train: DataFrame, folds: int = 5, seed: int = 2024, label: str = LABEL, key: Sequence[str] = KEY) -> DataFrame:
     """Add ``fold`` in 0..folds-1: within each class, rank in seeded-hash order modulo
     ``folds``, so fold sizes differ by at most one per class."""
-    sizes = class_sizes(train, label)
-    rows = max(sizes.values()) if sizes else 1
-    ranked = rank_by_hash(train, seed, [label], rows, key)
-    return ranked.withColumn("fold", (F.col("rank") % folds).cast("int")).drop("rank")
+    ranked = positions(train.withColumn(HASH, seeded_hash(seed, key)), [HASH, *key], [label], out="_rank")
+    return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank", HASH)
 
 
 def class_weight(split: DataFrame, label: str = LABEL) -> DataFrame:

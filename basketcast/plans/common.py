@@ -33,12 +33,14 @@ class ShopPlan:
 
     @cached_property
     def known_purchases(self) -> DataFrame:
-        return orders.known_purchases(self.purchase_months, self.shop.customers, self.shop.products)
+        return orders.of_known(self.purchase_months, self.shop.customers, self.shop.products)
 
     @cached_property
     def pair_months(self) -> DataFrame:
         """Bought pairs with their month sets, written once to the workspace."""
-        return materialize(panel.pair_months(self.known_purchases), self.spark, "pair_months")
+        shop = self.shop
+        pairs = panel.bought_months(orders.dated_orders(shop.order_headers), shop.order_details)
+        return materialize(orders.of_known(pairs, shop.customers, shop.products), self.spark, "pair_months")
 
     @cached_property
     def active_panel(self) -> DataFrame:

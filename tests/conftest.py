@@ -13,7 +13,7 @@ def spark():
     if not session.conf.get(CHECKPOINT_KEY, None):
         session.conf.set(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="basketcast-test-"))
     # Small buckets, so that every ranking runs its multi-bucket path in the tests.
-    session.conf.set("spark.basketcast.rowsPerBucket", "700")
+    session.conf.set("spark.basketcast.rowsPerRange", "700")
     yield session
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
-from basketcast.operators import features, history, ranking
+from basketcast.operators import features, history, orders, panel, ranking
 from basketcast.plans.common import ShopPlan
 from tests.oracle import data_dir
 
@@ -42,9 +43,20 @@ def test_history_lookup_stays_in_the_jvm(spark):
     assert "CartesianProduct" not in text
 
 
-def test_ranking_windows_are_partitioned(spark):
+def test_ranking_sorts_ranges_and_has_no_window_over_rows(spark):
     df = spark.range(0, 3000).selectExpr("CAST(id * 7 % 3001 AS BIGINT) AS k")
-    text = plan_text(ranking.positions(df, ["k"], rows_per_bucket=500))
-    for line in text.splitlines():
-        if "Window [" in line and "row_number" in line:
-            assert "windowspecdefinition(_bucket" in line
+    ranked = ranking.positions(df, ["k"], rows_per_range=500)
+    places = ranking._in_ranges(df, ["k"], 500, None).groupBy(ranking.RANGE).count().collect()
+    assert len(places) > 4 and max(r["count"] for r in places) < 1000
+    assert "row_number" not in plan_text(ranked)
+
+
+def test_pair_table_aggregates_on_the_whole_pair(spark):
+    shop = ShopPlan(spark, data_dir("odd")).shop
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(panel.bought_months(orders.dated_orders(shop.order_headers), shop.order_details))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, product_id#\d+L?, ", text)

@@ -1,4 +1,4 @@
-"""Bucketed ranks against a plain global ``row_number``, and exact seeded sampling."""
+"""Ranks over ranges against a plain global ``row_number``, and exact seeded sampling."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from basketcast.operators import ranking, sampling
 
 
-def test_positions_equal_row_number_on_many_buckets(spark):
+def test_positions_equal_row_number_on_many_ranges(spark):
     df = spark.range(0, 5000).select(
         F.concat(F.lit("k"), (F.col("id") * 7919 % 5000).cast("string")).alias("value"), F.col("id")
     )
-    got = ranking.positions(df, ["value"], rows_per_bucket=300)
+    got = ranking.positions(df, ["value"], rows_per_range=300)
     want = df.withColumn("expected", F.row_number().over(Window.orderBy("value")) - 1)
     joined = got.join(want, ["value", "id"])
     assert joined.count() == 5000
@@ -25,14 +25,14 @@ def test_positions_on_two_columns_and_groups(spark):
     df = spark.range(0, 3000).select(
         (F.col("id") % 3).alias("g"), (F.col("id") % 37).alias("a"), (F.col("id") * 13 % 3001).alias("b")
     )
-    got = ranking.positions(df, ["a", "b"], group_cols=["g"], rows_per_bucket=200)
+    got = ranking.positions(df, ["a", "b"], group_cols=["g"], rows_per_range=200)
     want = df.withColumn("expected", F.row_number().over(Window.partitionBy("g").orderBy("a", "b")) - 1)
     assert got.join(want, ["g", "a", "b"]).where(F.col("position") != F.col("expected")).count() == 0
 
 
 def test_running_totals_match_cumulative_sum(spark):
     df = spark.range(0, 2000).select((F.col("id") * 31 % 2003).alias("k"), (F.col("id") % 5).alias("v"))
-    got = ranking.running_totals(df, ["k"], ["v"], rows_per_bucket=150)
+    got = ranking.running_totals(df, ["k"], ["v"], rows_per_range=150)
     w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("expected", F.sum("v").over(w))
     assert got.join(want, ["k", "v"]).where(F.col("cum_v") != F.col("expected")).count() == 0
