@@ -8,8 +8,8 @@ one for each word, and a state is known by the last label read.
 
 States and their arcs are not written out (there would be billions).  A gadget is one
 table entry, and whether a state has an arc is worked out from the gadgets the first time
-it is asked and then kept in the transition table.  A word is encoded by reading it once:
-at each character exactly one label ends that continues the path so far.
+it is asked and then kept in the transition table.  A word is encoded by following arcs from
+its first character to its last; exactly one path gets there.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -29,10 +30,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-CACHED_WORDS = 350_000
+CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 500
-#: Last letters by which the labels that may end at a place are looked up.
-TAIL = 4
 SLICE_CHARS = 1 << 20
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -54,15 +53,21 @@ class MergeAutomaton:
         self.born: dict[str, int] = {}
         self.halves: dict[str, tuple[str, str]] = {}
         self.gadgets: dict[tuple[str, str], int] = {}
-        lengths: dict[str, set[int]] = {}
         for step, (a, b) in enumerate(merges):
             if a + b in self.born:
                 raise ValueError(f"two merges make {a + b!r}")
             self.born[a + b], self.halves[a + b], self.gadgets[a, b] = step, (a, b), step
-            lengths.setdefault(_tail(a + b, TAIL), set()).add(_size(a + b))
-        for tail, sizes in lengths.items():
-            sizes.update(n for n in range(2, _size(tail)) if _tail(tail, n) in self.born)
-        self.lengths = {tail: tuple(sorted(sizes, reverse=True)) for tail, sizes in lengths.items()}
+        self.longest = max(map(len, self.born), default=1)
+        #: All labels, and each beginning of one with the labels that it starts with.
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self.starting: dict[str, tuple[str, ...]] = {}
+        for label in self.born:
+            self.trie.add_word(label)
+            for end in range(1, len(label) + 1):
+                if (head := label[:end]) not in self.starting:
+                    shorter = self.starting.get(head[:-1], (label[0],))
+                    self.starting[head] = (head, *shorter) if head in self.born else shorter
+        #: Arcs found so far, by state and label.
         self.table: dict[str, bool] = {}
 
     def has_arc(self, state: str, label: str) -> bool:
@@ -84,47 +89,37 @@ class MergeAutomaton:
         return True
 
     def encode(self, word: str) -> list[str]:
-        """The labels of the one path that spells the word."""
-        size, text = len(word), word + WORD_END
-        path: list[str] = [""]
-        table, lengths, born = self.table, self.lengths.get, self.born
-        for end in range(1, size + 1):
-            stop = end if end < size else None
-            tail = end - TAIL if end > TAIL else 0
-            sizes = lengths(text[tail:stop])
-            while sizes is None and tail < end - 2:
-                tail += 1
-                sizes = lengths(text[tail:stop])
-            for n in (*(sizes or ()), 1):
-                start = end - n
-                if start < 0:
-                    continue
-                label = text[start:stop]
-                if n > 1 and label not in born:
+        """The labels of the one path that spells the word.
+
+        The longest arc is followed first.  As one path at most leads to each place, a
+        place from which the word can't be finished is left once and never tried again.
+        """
+        text = word + WORD_END
+        size, last = len(text), len(word) - 1
+        labels, closed = [""], set()
+        table, starting, prefix, longest = self.table, self.starting, self.trie.longest_prefix, self.longest
+        at = 0
+        while at < size:
+            ahead = text[at : at + longest]
+            for label in starting.get(ahead[: prefix(ahead)]) or (text[at],):
+                if at == last and len(label) == 1:
+                    label += WORD_END
+                end = at + len(label)
+                if last < end < size or end in closed:
                     continue
-                key = f"{path[start]} {label}"
+                key = f"{labels[-1]} {label}"
                 if (arc := table.get(key)) is None:
-                    arc = table[key] = self.has_arc(path[start], label)
+                    arc = table[key] = self.has_arc(labels[-1], label)
                 if arc:
-                    path.append(label)
+                    labels.append(label)
+                    at = end
                     break
+            else:
+                closed.add(at)
+                at -= len(labels.pop())
         if len(table) > 2 * CACHED_WORDS:
             table.clear()
-        labels, end = [], size
-        while end > 0:
-            labels.append(path[end])
-            end -= len(path[end]) - (len(WORD_END) if end == size else 0)
-        return labels[::-1]
-
-
-def _size(label: str) -> int:
-    """Letters of a label, without its word end."""
-    return len(label) - (len(WORD_END) if label.endswith(WORD_END) else 0)
-
-
-def _tail(label: str, letters: int) -> str:
-    """The last letters of a label, with its word end."""
-    return label[max(0, _size(label) - letters) :]
+        return labels[1:]
 
 
 class BpeCodec:
@@ -139,10 +134,11 @@ class BpeCodec:
         self.ids: dict[str, int] = described["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.labels = {i: label for label, i in (self.ids | self.special).items()}
-        self._split = regex.compile(split)
+        self._split = regex.compile(f"{split}|\n")
         self._marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self._letters = byte_letters()
         self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
         self._parts: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -151,11 +147,8 @@ class BpeCodec:
         for words in _words(text):
             found = list(map(self._known.get, words))
             if None in found:
-                if len(self._known) > CACHED_WORDS:
-                    self._known.clear()
-                for i, ids in enumerate(found):
-                    if ids is None:
-                        found[i] = self._known.get(words[i]) or self._known.setdefault(words[i], self._word(words[i]))
+                new = self._learn(list({w for w, ids in zip(words, found) if ids is None}))
+                found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
             parts.append(np.fromiter(chain.from_iterable(found), np.int32))
         return np.concatenate(parts)
 
@@ -163,27 +156,50 @@ class BpeCodec:
         """The labels of the ids, with a space between them."""
         return " ".join(map(self.labels.__getitem__, ids.tolist()))
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        """Ids of one run of text without white space."""
+    def _learn(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """Ids of distinct runs of text without white space, kept for later texts.
+
+        When too many are kept, those not seen since the last time go.
+        """
+        new = {w: ids for w in words if (ids := self._older.get(w)) is not None}
+        unknown = [w for w in words if w not in new]
+        if self._marks.search(" ".join(unknown)):
+            new.update((w, self._marked(w)) for w in unknown)
+        else:
+            new.update(zip(unknown, self._plain(unknown)))
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        self._known.update(new)
+        return new
+
+    def _marked(self, word: str) -> tuple[int, ...]:
+        """Ids of a word that may hold special tokens."""
         ids: list[int] = []
         start = 0
         for mark in self._marks.finditer(word):
-            ids += self._plain(word[start : mark.start()])
-            ids.append(self.special[mark[0]])
+            ids += (*self._plain([word[start : mark.start()]])[0], self.special[mark[0]])
             start = mark.end()
-        return (*ids, *self._plain(word[start:]))
+        return (*ids, *self._plain([word[start:]])[0])
 
-    def _plain(self, text: str) -> list[int]:
-        found: list[int] = []
-        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    def _plain(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Ids of words without special tokens, which are split as lines of one text."""
+        lowered = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower()
+        known, found, ids = self._parts.get, [], []
         for part in self._split.findall(lowered):
-            if (ids := self._parts.get(part)) is None:
-                if len(self._parts) > CACHED_WORDS:
-                    self._parts.clear()
-                letters = "".join([self._letters[b] for b in part.encode("utf-8")])
-                ids = self._parts[part] = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
-            found += ids
-        return found
+            if part == "\n":
+                found.append(tuple(ids))
+                ids = []
+            else:
+                ids += known(part) or self._part(part)
+        return [*found, tuple(ids)]
+
+    def _part(self, part: str) -> tuple[int, ...]:
+        if len(self._parts) > CACHED_WORDS:
+            self._parts.clear()
+        plain = part.isascii() and part.isprintable()
+        letters = part if plain else "".join([self._letters[b] for b in part.encode("utf-8")])
+        ids = self._parts[part] = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
+        return ids
 
 
 def _words(text: str | None) -> Iterator[list[str]]:
