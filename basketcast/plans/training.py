@@ -10,6 +10,7 @@ that a scorer never mixes a model with another run's encoders or history:
   <version>/features/     the feature table as CSV with header
   <version>/class_counts/ dense and active class counts (the panel report)
   <version>/model/        the fitted PipelineModel
+  <version>/holdout/      the held-out rows as the model scored them, with its own codes
   <version>/evaluation/   held-out metrics
   <version>/options/      feature and model options (JSON)
 
@@ -42,7 +43,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_PARAMS = model.TreeParams()
 MAX_BINS = 64
-FORMAT_VERSION = 3
+FORMAT_VERSION = 4
 # A small grid for routine tuning runs; FULL_GRID in basketcast.operators.model holds
 # the full 2,187-candidate grid.
 QUICK_GRID = {
@@ -68,6 +69,7 @@ PREPARED_COLUMNS = [
     "prev_month_purchase",
     "rolling_3month",
 ]
+HOLDOUT_COLUMNS = ["customer_id", "product_id", "order_month", LABEL, "probability", "prediction"]
 PREPARE_TRAINING_DATA_SQL = f"{FEATURE_PREFIX} SELECT {', '.join(PREPARED_COLUMNS)} FROM ft"
 
 
@@ -116,7 +118,7 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprint(base_dir: str, params: model.TreeParams, include_current: bool = True) -> str:
     text = json.dumps(
         {
-            "input": os.path.abspath(base_dir),
+            "input": base_dir if "://" in base_dir else os.path.abspath(base_dir),
             "params": model.params_row(params),
             "include_current": include_current,
             "format": FORMAT_VERSION,
@@ -168,8 +170,10 @@ def publish(
     split = split_rows(plan)
     fitted = fit_on_split(plan, split, params)
     fitted.write().overwrite().save(f"{folder}/model")
-    scored = model.predict(fitted, split.where(F.col("is_test")))
-    holdout_metrics(scored).write.mode("overwrite").parquet(f"{folder}/evaluation")
+    # Written once: every metric below reads the scored rows instead of scoring again.
+    scored = model.predict(fitted, split.where(F.col("is_test"))).select(*HOLDOUT_COLUMNS)
+    scored.write.mode("overwrite").parquet(f"{folder}/holdout")
+    holdout_metrics(spark.read.parquet(f"{folder}/holdout")).write.mode("overwrite").parquet(f"{folder}/evaluation")
     options = {
         "params": model.params_row(params),
         "include_current": include_current,
@@ -222,16 +226,11 @@ def train_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.tree_summary(fitted, spark)
 
 
-def _test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_rows(ShopPlan(spark, base_dir)).where(F.col("is_test"))
-
-
 def predict_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Positive-class probability and class of every held-out row, from the
-    published model."""
-    pub = published(spark, base_dir)
-    scored = model.predict(pub.model, _test_rows(spark, base_dir))
-    return scored.select("customer_id", "product_id", "order_month", LABEL, "probability", "prediction")
+    """Positive-class probability and class of every row held out when the published
+    model was trained.  Tables that changed since then have no effect until the next
+    retraining, so a model never meets another run's id codes."""
+    return spark.read.parquet(f"{published(spark, base_dir).folder}/holdout")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,8 +240,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC AUC, average precision and classification report on the held-out rows."""
-    pub = published(spark, base_dir)
-    return holdout_metrics(model.predict(pub.model, _test_rows(spark, base_dir)))
+    return holdout_metrics(predict_scores(spark, base_dir))
 
 
 def tree_nodes(spark: SparkSession, base_dir: str, tree_id: int = 0, max_depth: int = 3) -> DataFrame:

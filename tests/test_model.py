@@ -35,6 +35,23 @@ def test_probabilities_and_predictions(spark, base, pub):
     assert scored.count() > 0 and bad.count() == 0
 
 
+def test_predictions_stay_with_their_version(spark, base, tmp_path):
+    """New rows in place shift the id codes; the published model keeps its own."""
+    folder = str(tmp_path / "shop")
+    for name in ("customers", "products", "order_headers", "order_details"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = {tuple(r) for r in training.predict_scores(spark, folder).collect()}
+    lines = spark.read.parquet(f"{base}/order_details.parquet")
+    lines.where("product_id % 2 = 0").write.mode("overwrite").parquet(f"{folder}/order_details.parquet")
+    assert before and {tuple(r) for r in training.predict_scores(spark, folder).collect()} == before
+
+
+def test_remote_inputs_do_not_depend_on_the_working_directory(monkeypatch, tmp_path):
+    here = training.fingerprint("s3a://shop/tables", training.DEFAULT_PARAMS)
+    monkeypatch.chdir(tmp_path)
+    assert training.fingerprint("s3a://shop/tables", training.DEFAULT_PARAMS) == here
+
+
 def test_importances_sum_to_one(spark, base, pub):
     rows = training.feature_importance(spark, base).collect()
     assert len(rows) == 7
