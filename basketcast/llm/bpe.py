@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-CACHED_WORDS = 300_000
+#: Words whose ids one Python worker keeps; a task's two workers may both come to hold so many.
+CACHED_WORDS = 200_000
 ROWS_AT_ONCE = 500
 SLICE_CHARS = 1 << 20
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
