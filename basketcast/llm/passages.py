@@ -194,32 +194,67 @@ def _overlaps(first: np.ndarray, last: np.ndarray, firsts: np.ndarray, lasts: np
     return np.searchsorted(np.sort(firsts), last, side="right") - np.searchsorted(np.sort(lasts), first, side="left")
 
 
+def _run_hashes(shingles: np.ndarray, width: int = _WIDTH) -> np.ndarray:
+    """One hash for each run of ``width`` shingles."""
+    if shingles.size < width:
+        return np.zeros(0, dtype=np.uint64)
+    runs, size = shingles, 1
+    while size < width:
+        step = min(size, width - size)
+        runs = (runs[:-step] ^ (runs[:-step] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + runs[step:]
+        runs, size = runs ^ (runs >> np.uint64(32)), size + step
+    return runs
+
+
+def _distinct(places: np.ndarray, before: np.ndarray, width: int, size: int) -> np.ndarray:
+    """How many different shingles of ``places`` each run of ``width`` has, from runs that end
+    with the first of ``size`` shingles to those that start with the last.  ``before`` is
+    where each shingle stood last."""
+    starts, ends = np.maximum(before + width, places), places + width
+    return np.cumsum(np.bincount(starts, minlength=size + width) - np.bincount(ends, minlength=size + width))
+
+
 def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
-    """(first word, words) of the passages of ``later`` that also stand in ``earlier``."""
+    """(first word, words) of the passages of ``later`` that also stand in ``earlier``.
+
+    Each stretch of shared shingles is held against every place of the earlier text.  One
+    that is similar to none is parted at its widest gap; of an unbroken one, the passages
+    that stand word for word in the earlier text remain.
+    """
     a, b = shingle_hashes(later), shingle_hashes(earlier)
     if a.size < _WIDTH or b.size < _WIDTH:
         return []
     order = np.argsort(b, kind="stable")
-    at = np.minimum(np.searchsorted(b[order], a), b.size - 1)
-    found = b[order][at] == a
+    ordered = b[order]
+    found = ordered[np.minimum(np.searchsorted(ordered, a), b.size - 1)] == a
     edges = np.flatnonzero(np.diff(np.r_[False, found, False].astype(np.int8)))
     runs, spans = list(zip(edges[::2].tolist(), edges[1::2].tolist())), []
+    before = np.full(b.size, -a.size - 1)
+    before[order[1:]] = np.where(ordered[1:] == ordered[:-1], order[:-1], -a.size - 1)
+    every, same = np.arange(b.size), None
     waiting = [runs] if runs else []
     while waiting:
         group = waiting.pop()
         first, last = group[0][0], group[-1][1]
         if last - first < _WIDTH:
             continue
-        places = np.flatnonzero(found[first:last]) + first
-        shift = int(np.median(order[at[places]] - places))
         mine = np.unique(a[first:last])
-        other = np.unique(b[max(0, first + shift) : max(0, last + shift)])
-        both = np.intersect1d(mine, other, assume_unique=True).size
-        if both >= SIMILARITY * (mine.size + other.size - both):
+        shared = np.unique(a[first:last][found[first:last]])
+        similar = False
+        if shared.size >= SIMILARITY * mine.size:
+            places = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, b), shared.size - 1)] == b)
+            both = _distinct(places, before[places], last - first, b.size)
+            other = _distinct(every, before, last - first, b.size)
+            similar = bool((both >= SIMILARITY * (mine.size + other - both)).any())
+        if similar:
             spans.append((first, last - first + SHINGLE_WORDS - 1))
         elif len(group) > 1:
             cut = int(np.argmax([y[0] - x[1] for x, y in zip(group, group[1:])])) + 1
             waiting += [group[:cut], group[cut:]]
+        else:
+            same = np.isin(_run_hashes(a), _run_hashes(b)) if same is None else same
+            ends = np.flatnonzero(np.diff(np.r_[False, same[first : last - _WIDTH + 1], False].astype(np.int8))) + first
+            spans += [(x, y - x + PASSAGE_WORDS - 1) for x, y in zip(ends[::2].tolist(), ends[1::2].tolist())]
     return sorted(spans)
 
 

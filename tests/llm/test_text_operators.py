@@ -100,6 +100,17 @@ def test_repeated_passages_stay_once(spark):
     assert left[1].text.split() == own[1] and left[1].n_chars == len(left[1].text)
 
 
+def test_a_passage_is_found_wherever_it_stands():
+    shared, other, own = words(20, 60), words(21, 70), words(22, 80)
+    codes = [passages.word_codes(" ".join(w)) for w in ([*own[:40], *shared, *own[40:]], [*shared[:40], *other, *shared])]
+    assert passages.matching_spans(*codes) == [(40, 60)]
+    edited = passages.word_codes(" ".join([*own[:40], *shared[:45], "edited", *shared[46:], *own[40:]]))
+    assert passages.matching_spans(edited, codes[1]) == [(40, 60)]
+    # The second half stands first in the earlier text, so no stretch of it is similar as a whole.
+    turned = passages.word_codes(" ".join([*shared[40:], *other, *shared[:52], *other, *shared[48:]]))
+    assert passages.matching_spans(codes[0], turned) == [(40, 52)]
+
+
 def test_sources_take_their_share(spark):
     texts = [" ".join(words(i, 5 + i % 40)) for i in range(400)]
     docs = documents(spark, texts).withColumn("source", mixing.F.when(mixing.F.col("doc_id") % 3 == 0, "big").otherwise("small"))
