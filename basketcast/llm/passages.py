@@ -96,8 +96,22 @@ def _extents(minima: list[int], tops: list[int], size: int) -> tuple[np.ndarray,
     return np.array(first), np.array(last)
 
 
+def _to_first(value: np.ndarray, rank: np.ndarray, key: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For sorted windows: which belong to the first document with their minimum; its rank
+    and key; and the part of it that its windows with that minimum cover."""
+    if not value.size:
+        return np.zeros(0, dtype=bool), rank, key, span
+    head = np.r_[True, value[1:] != value[:-1]]
+    group, starts = np.cumsum(head) - 1, np.flatnonzero(head)
+    own = key == key[starts][group]
+    first = np.minimum.reduceat(np.where(own, span >> 32, 1 << 31), starts)
+    last = np.maximum.reduceat(np.where(own, span & 0xFFFFFFFF, 0), starts)
+    return own, rank[starts][group], key[starts][group], ((first << 32) | last)[group]
+
+
 def _batch_windows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """Windows of a batch's texts, with those that share a minimum linked to the first."""
+    """Windows of a batch's texts.  Those of the first document with a minimum stay open, the
+    others are linked to it."""
     ranks, keys = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("rank", "key"))
     parts = []
     for rank, key, codes in zip(ranks, keys, batch.column("codes")):
@@ -108,39 +122,34 @@ def _batch_windows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     value, rank, key, span = np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), dtype=np.int64)
     order = np.lexsort((key, rank, value))
     value, rank, key, span = value[order], rank[order], key[order], span[order]
-    head = np.r_[True, value[1:] != value[:-1]][: value.size]
-    at = np.maximum.accumulate(np.where(head, np.arange(value.size), 0))
-    kept = head | (key != key[at])
-    return {"value": value, "rank": rank, "key": key, "span": span, "open": head, "kept": kept} | {
-        # Only links name another document; what is zero takes next to no room.
-        f"to_{name}": np.where(head, 0, column[at]) for name, column in (("rank", rank), ("key", key), ("span", span))
-    }
+    opened, *to = _to_first(value, rank, key, span)
+    # Only links name another document; what is zero takes next to no room.
+    links = {f"to_{name}": np.where(opened, 0, column) for name, column in zip(("rank", "key", "span"), to)}
+    return {"value": value, "rank": rank, "key": key, "span": span, "open": opened} | links
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 2_000):
             rows = _batch_windows(whole.slice(start, 2_000))
-            kept = rows.pop("kept")
-            yield pa.RecordBatch.from_pydict({name: pa.array(column[kept]) for name, column in rows.items()})
+            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in rows.items()})
 
 
 def _link_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from sorted windows to the first one with the same minimum, and the links
+    """Links from sorted windows to the first document with the same minimum, and the links
     that the batches made already."""
     before = np.zeros((4, 0), dtype=np.int64)
     for batch in batches:
         rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         opened = rows["open"].astype(bool)
-        value, *first = (np.r_[b, rows[n][opened]] for b, n in zip(before, ("value", "rank", "key", "span")))
-        head = np.r_[True, value[1:] != value[:-1]][: value.size]
-        at = np.maximum.accumulate(np.where(head, np.arange(value.size), 0))
+        value, *window = (np.r_[b, rows[n][opened]] for b, n in zip(before, ("value", "rank", "key", "span")))
+        _, *to = _to_first(value, *window)
         held = before.shape[1]
         if value.size:
-            before = np.array([[value[-1]], *([column[at[-1]]] for column in first)])
-        for name, column in zip(("to_rank", "to_key", "to_span"), first):
+            before = np.array([[value[-1]], *([column[-1]] for column in to)])
+        for name, column in zip(("to_rank", "to_key", "to_span"), to):
             rows[name] = rows[name].copy()
-            rows[name][opened] = column[at][held:]
+            rows[name][opened] = column[held:]
         linked = rows["key"] != rows["to_key"]
         out = {name: rows[name][linked] for name in ("rank", "key", "span")}
         out |= {"hash": (rows["value"][linked] & 7).astype(np.int32)} | {n: rows[n][linked] for n in ("to_rank", "to_key", "to_span")}

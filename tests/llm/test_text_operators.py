@@ -111,6 +111,15 @@ def test_a_passage_is_found_wherever_it_stands():
     assert passages.matching_spans(codes[0], turned) == [(40, 52)]
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    shared, own = words(23, 60), words(24, 3_040)
+    texts = [" ".join([*own[:40], *shared]), " ".join([*shared, *own[40:], *shared])]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    apart = rows.where("doc_id = 0").coalesce(1).union(rows.where("doc_id = 1").coalesce(1))
+    spans = {(r.rank, r.to_rank, r.first_word, r.n_words) for r in passages.repeated_spans(apart).collect()}
+    assert spans == {(1, 0, 0, 60), (1, 0, 3_060, 60)}
+
+
 def test_sources_take_their_share(spark):
     texts = [" ".join(words(i, 5 + i % 40)) for i in range(400)]
     docs = documents(spark, texts).withColumn("source", mixing.F.when(mixing.F.col("doc_id") % 3 == 0, "big").otherwise("small"))
