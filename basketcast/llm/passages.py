@@ -10,6 +10,10 @@ possible passage, in a few rows per hundred words.  Windows with equal minima ar
 to the first document among them.  Where such windows of at least two hash functions
 overlap, the document and those it was linked to are compared word by word.
 
+The first document with a minimum need not have the passage around it.  So where all hash
+functions find shared minima and no match was found, each run of 50 words is looked up as a
+whole, and the document is compared with the first one that has it too.
+
 A minimum that very many documents share never gathers in one task: each batch of texts
 links its own documents to its first one and passes on only that.
 """
@@ -36,7 +40,10 @@ _WIDTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
 _BLOCK = 1 << 20
 _SEEDS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) for i in range(HASHES)], dtype=np.uint64)
 _LINK = "rank long, key long, span long, hash int, to_rank long, to_key long, to_span long"
-_PAIR = "key long, to_key long, rank long, to_rank long, first long, last long, to_first long, to_last long"
+_PAIR = "key long, to_key long, rank long, to_rank long, first long, last long, to_first long, to_last long, kind long"
+#: Kinds of pairs: two documents; or a document with itself, for the parts where every hash
+#: function finds minima that other documents have too, or that earlier ones have.
+_PAIRED, _SHARED, _PRECEDED = range(3)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -123,9 +130,10 @@ def _batch_windows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     order = np.lexsort((key, rank, value))
     value, rank, key, span = value[order], rank[order], key[order], span[order]
     opened, *to = _to_first(value, rank, key, span)
+    followed = np.isin(value, value[~opened])
     # Only links name another document; what is zero takes next to no room.
     links = {f"to_{name}": np.where(opened, 0, column) for name, column in zip(("rank", "key", "span"), to)}
-    return {"value": value, "rank": rank, "key": key, "span": span, "open": opened} | links
+    return {"value": value, "rank": rank, "key": key, "span": span, "open": opened, "followed": followed} | links
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,20 +145,23 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _link_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from sorted windows to the first document with the same minimum, and the links
-    that the batches made already."""
+    that the batches made already.  Windows of that first document are linked to itself."""
     before = np.zeros((4, 0), dtype=np.int64)
     for batch in batches:
         rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         opened = rows["open"].astype(bool)
         value, *window = (np.r_[b, rows[n][opened]] for b, n in zip(before, ("value", "rank", "key", "span")))
-        _, *to = _to_first(value, *window)
+        own, *to = _to_first(value, *window)
         held = before.shape[1]
+        # What follows the last minimum is not known yet.
+        followed = np.isin(value, np.r_[value[~own], value[-1:]])[held:]
         if value.size:
             before = np.array([[value[-1]], *([column[-1]] for column in to)])
         for name, column in zip(("to_rank", "to_key", "to_span"), to):
             rows[name] = rows[name].copy()
             rows[name][opened] = column[held:]
-        linked = rows["key"] != rows["to_key"]
+        linked = (rows["key"] != rows["to_key"]) | rows["followed"].astype(bool)
+        linked[opened] |= followed
         out = {name: rows[name][linked] for name in ("rank", "key", "span")}
         out |= {"hash": (rows["value"][linked] & 7).astype(np.int32)} | {n: rows[n][linked] for n in ("to_rank", "to_key", "to_span")}
         yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in out.items()})
@@ -159,8 +170,9 @@ def _link_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_pairs(sequences: DataFrame) -> DataFrame:
     """(key, to_key, rank, to_rank, and the parts to compare): documents and the earlier ones (``to_key``) that share
     minima with them, where two hash functions or more find some in overlapping windows.
-    The hash functions may have found different earlier documents."""
-    schema = "value long, rank long, key long, span long, open boolean, to_rank long, to_key long, to_span long"
+    The hash functions may have found different earlier documents.
+    ``kind`` tells them from the parts of single documents."""
+    schema = "value long, rank long, key long, span long, open boolean, followed boolean, to_rank long, to_key long, to_span long"
     windows = sequences.select("rank", "key", "codes").mapInArrow(_windows, schema)
     dealt = windows.repartition(F.when(F.col("open"), F.col("value")).otherwise(F.col("key")))
     links = dealt.sortWithinPartitions("value", "rank", "key").mapInArrow(_link_equal, _LINK)
@@ -179,25 +191,42 @@ def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span, hashes, to_rank, to_key, to_span = (f.to_numpy(zero_copy_only=False) for f in batch.column("marks").flatten().flatten())
         start = 0
         for key, rank, size in zip(batch.column("key").to_pylist(), batch.column("rank").to_pylist(), lengths.tolist()):
-            part = slice(start, start + size)
+            part = np.arange(start, start + size)
             start += size
-            first, last, own = span[part] >> 32, span[part] & 0xFFFFFFFF, hashes[part]
+            for kind in (_SHARED, _PRECEDED):
+                first, last, own = span[part] >> 32, span[part] & 0xFFFFFFFF, hashes[part]
+                ends = _common_parts(first, last, own)
+                rows.append(np.stack([*(np.full(ends[0].size, x) for x in (key, key, rank, rank)), *ends, *ends, np.full(ends[0].size, kind)]))
+                part = part[to_key[part] != key]
             others = _overlaps(first, last, first, last)
             for i in np.unique(own):
                 same = own == i
                 others[same] -= _overlaps(first[same], last[same], first[same], last[same])
-            part = np.flatnonzero(others > 0) + part.start
+            part = part[others > 0]
             if not part.size:
                 continue
             part = part[np.argsort(to_key[part], kind="stable")]
             head = np.flatnonzero(np.r_[True, to_key[part][1:] != to_key[part][:-1]])
             top = part[head]
             ends = [f(x, head) for s in (span[part], to_span[part]) for f, x in ((np.minimum.reduceat, s >> 32), (np.maximum.reduceat, s & 0xFFFFFFFF))]
-            rows.append(np.stack([np.full(top.size, key), to_key[top], np.full(top.size, rank), to_rank[top], *ends]))
-        columns = np.concatenate(rows, axis=1) if rows else np.zeros((8, 0), dtype=np.int64)
+            rows.append(np.stack([np.full(top.size, key), to_key[top], np.full(top.size, rank), to_rank[top], *ends, np.full(top.size, _PAIRED)]))
+        columns = np.concatenate(rows, axis=1) if rows else np.zeros((9, 0), dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _PAIR.split(", ")])
 
 
+def _common_parts(first: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first, last) of the parts wide enough for a passage that windows of every hash function cover."""
+    if np.unique(hashes).size < HASHES:
+        return first[:0], last[:0]
+    size, everywhere = int(last.max()) + 2, True
+    for i in range(HASHES):
+        own = hashes == i
+        everywhere &= np.cumsum(np.bincount(first[own], minlength=size) - np.bincount(last[own] + 1, minlength=size)) > 0
+    edges = np.flatnonzero(np.diff(np.r_[False, everywhere, False].astype(np.int8)))
+    wide = edges[1::2] - edges[::2] >= _WIDTH
+    return edges[::2][wide], edges[1::2][wide] - 1
+
+
 def _overlaps(first: np.ndarray, last: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """How many of the intervals (firsts, lasts) each interval (first, last) overlaps."""
     return np.searchsorted(np.sort(firsts), last, side="right") - np.searchsorted(np.sort(lasts), first, side="left")
@@ -290,6 +319,49 @@ def _part(codes: str, first: str, last: str) -> Column:
     return F.col(codes).substr((2 * F.col(first) + 1).cast("int"), (2 * words).cast("int"))
 
 
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The matching passages of each pair."""
+    texts = texts.select(F.col("key").alias("_key"), "codes")
+    both = pairs.join(texts, F.col("key") == F.col("_key")).select(
+        "to_key", "key", "rank", "to_rank", "first", "to_first", "to_last", _part("codes", "first", "last").alias("part")
+    )
+    both = both.join(texts, F.col("to_key") == F.col("_key")).select(
+        "key", "rank", "to_rank", "first", F.col("part").alias("codes"), _part("codes", "to_first", "to_last").alias("to_codes")
+    )
+    return both.mapInArrow(_verify, "key long, rank long, to_rank long, first_word long, n_words long").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of 50 words in the given parts that is not within a known passage."""
+    for batch in batches:
+        for key, rank, start, codes, known in zip(*(batch.column(n).to_pylist() for n in ("key", "rank", "first", "codes", "known"))):
+            value = _run_hashes(shingle_hashes(np.frombuffer(codes, np.uint16)))
+            new = np.ones(value.size, dtype=bool)
+            for span in known or ():
+                first = span["first_word"] - start
+                new[max(0, first) : max(0, first + span["n_words"] - PASSAGE_WORDS + 1)] = False
+            at = np.flatnonzero(new)
+            columns = (value[at].view(np.int64), np.full(at.size, rank), np.full(at.size, key), at + start)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "rank", "key", "first"])
+
+
+def _pairs_by_runs(pairs: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents with runs of 50 words outside the passages ``found``, and the first document
+    that has the same run."""
+    schema = "value long, rank long, key long, first long"
+    known = found.groupBy(F.col("key").alias("_known")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("known"))
+    coded = pairs.join(texts.select(F.col("key").alias("_key"), "codes"), F.col("key") == F.col("_key"))
+    coded = coded.select("kind", "key", "rank", "first", _part("codes", "first", "last").alias("codes"))
+    open_parts = coded.where(F.col("kind") == _PRECEDED).join(known, F.col("key") == F.col("_known"), "left")
+    new = materialize(open_parts.mapInArrow(_runs, schema), pairs.sparkSession, "new_runs")
+    runs = coded.where(F.col("kind") == _SHARED).withColumn("known", F.lit(None).cast("array<struct<first_word:long,n_words:long>>")).mapInArrow(_runs, schema)
+    holders = runs.groupBy(F.col("value").alias("_value")).agg(F.min(F.struct("rank", "key", "first")).alias("to"))
+    links = new.join(holders, F.col("value") == F.col("_value")).where(F.col("key") != F.col("to.key"))
+    ends = {"first": F.min("first"), "last": F.max("first") + _WIDTH - 1, "to_first": F.min("to.first"), "to_last": F.max("to.first") + _WIDTH - 1}
+    of_two = links.groupBy("key", F.col("to.key").alias("to_key"), "rank", F.col("to.rank").alias("to_rank"))
+    return of_two.agg(*[column.alias(name) for name, column in ends.items()])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(key, rank, to_rank, first_word, n_words): passages of a document that an earlier
     one (``to_rank``, smaller or equal id) has too.
@@ -305,15 +377,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     coded = _keyed(docs.select("doc_id", "text")).select("key", "rank", F.pandas_udf(codes, "binary")("text").alias("codes"))
     coded = materialize(coded, docs.sparkSession, "word_codes").where(F.octet_length("codes") >= 2 * PASSAGE_WORDS)
     pairs = materialize(candidate_pairs(coded), docs.sparkSession, "passage_pairs")
-    texts = coded.select(F.col("key").alias("_key"), "codes")
-    both = pairs.join(texts, F.col("key") == F.col("_key")).select(
-        "to_key", "key", "rank", "to_rank", "first", "to_first", "to_last", _part("codes", "first", "last").alias("part")
-    )
-    both = both.join(texts, F.col("to_key") == F.col("_key")).select(
-        "key", "rank", "to_rank", "first", F.col("part").alias("codes"), _part("codes", "to_first", "to_last").alias("to_codes")
-    )
-    schema = "key long, rank long, to_rank long, first_word long, n_words long"
-    return both.mapInArrow(_verify, schema).distinct()
+    found = materialize(_compared(pairs.where(F.col("kind") == _PAIRED), coded), docs.sparkSession, "passages")
+    more = materialize(_pairs_by_runs(pairs.where(F.col("kind") != _PAIRED), coded, found), docs.sparkSession, "passage_pairs")
+    return found.union(_compared(more, coded)).distinct()
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

@@ -120,6 +120,16 @@ def test_every_copy_within_a_document_is_found(spark):
     assert spans == {(1, 0, 0, 60), (1, 0, 3_060, 60)}
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    """Each part of the passage stands in many earlier documents, but never 50 words in a row."""
+    shared = words(30, 60)
+    parts = [shared[i : i + 45] for i in range(0, 20, 5)] * 10
+    texts = [" ".join([*words(1_000 + i, 60), *p, *words(2_000 + i, 60)]) for i, p in enumerate([*parts, shared, shared])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {(r.rank, r.to_rank, r.first_word, r.n_words) for r in passages.repeated_spans(rows).collect()}
+    assert (41, 40, 60, 60) in spans
+
+
 def test_sources_take_their_share(spark):
     texts = [" ".join(words(i, 5 + i % 40)) for i in range(400)]
     docs = documents(spark, texts).withColumn("source", mixing.F.when(mixing.F.col("doc_id") % 3 == 0, "big").otherwise("small"))
