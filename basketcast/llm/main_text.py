@@ -32,15 +32,16 @@ TRAINING_CHARS = 200_000
 TIE = 0.6
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg(?!\b[^>]*/>)|iframe|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
+#: Elements that hold no blocks.  All that a head may hold is skipped or empty itself, so other text belongs to the body.
+_EMPTY = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _CONTENT_ELEMENTS = frozenset(("article", "main"))
 _OTHER_ELEMENTS = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog"))
 _OTHER_NAMES = frozenset(

@@ -165,6 +165,13 @@ def test_main_text_by_names_and_by_shape():
     assert main_text.main_text(None, weights) == main_text.main_text("<p>", weights) == ""
 
 
+def test_pages_without_end_tags_keep_their_text():
+    page = "<html><head><meta charset=utf-8><title>Name</title><script>var a = '<p>';</script>{}<body><p>One <svg class='i'/>two.<p>Three.<svg><text>x</text></svg></body>"
+    for end in ("", "</head>"):
+        assert [b.text for b in main_text.page_blocks(page.format(end))] == ["One two.", "Three."]
+    assert [b.text for b in main_text.page_blocks("<head><title>Name</title><p>One.")] == ["One."]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(50):
