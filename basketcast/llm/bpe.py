@@ -14,10 +14,11 @@ its first character to its last; exactly one path gets there.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,13 +26,15 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-#: Words whose ids one Python worker keeps; a task's two workers may both come to hold so many.
+#: Words whose ids a Python worker keeps, and the longest among them: together they bound
+#: its memory, whatever the texts hold.
 CACHED_WORDS = 200_000
+CACHED_CHARS = 40
 ROWS_AT_ONCE = 500
 SLICE_CHARS = 1 << 20
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
@@ -170,7 +173,7 @@ class BpeCodec:
             new.update(zip(unknown, self._plain(unknown)))
         if len(self._known) > CACHED_WORDS:
             self._known, self._older = {}, self._known
-        self._known.update(new)
+        self._known.update((w, ids) for w, ids in new.items() if len(w) <= CACHED_CHARS)
         return new
 
     def _marked(self, word: str) -> tuple[int, ...]:
@@ -199,7 +202,9 @@ class BpeCodec:
             self._parts.clear()
         plain = part.isascii() and part.isprintable()
         letters = part if plain else "".join([self._letters[b] for b in part.encode("utf-8")])
-        ids = self._parts[part] = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
+        ids = tuple(map(self.ids.__getitem__, self.automaton.encode(letters)))
+        if len(part) <= CACHED_CHARS:
+            self._parts[part] = ids
         return ids
 
 
@@ -255,15 +260,40 @@ def with_decoded_text(encoded: DataFrame, column: str = "decoded", ids: str = "t
     return encoded.withColumn(column, F.pandas_udf(decode, "string")(ids))
 
 
-def encoding_digests(docs: DataFrame) -> DataFrame:
+def _round_trip(column: str, fields: str, describe: Callable[[np.ndarray, str], tuple], tokenizer_file: str | None) -> Column:
+    """A struct of what ``describe`` makes of each text's ids and of the text they decode to.
+
+    Encoding and decoding share one function, so a task has one Python worker and one codec.
+    """
+    path = tokenizer_file or default_tokenizer()
+    names = [field.split()[0] for field in fields.split(", ")]
+
+    def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(path)
+        for batch in texts:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                ids = map(codec.encode, batch[start : start + ROWS_AT_ONCE])
+                yield pd.DataFrame([describe(i, codec.decode(i)) for i in ids], columns=names)
+
+    code.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(code, fields).asNondeterministic()(column)
+
+
+def with_round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` of each whole ``text`` and the text ``decoded`` from them."""
+    found = _round_trip("text", "token_ids array<int>, decoded string", lambda ids, decoded: (ids, decoded), tokenizer_file)
+    return docs.drop("token_ids", "decoded").withColumn("_coded", found).select("*", "_coded.*").drop("_coded")
+
+
+def _digests(ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
+    numbers = " ".join(map(str, ids.tolist()))
+    return ids.size, hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def encoding_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Tokens of every document, with digests of its ids and of the text decoded from them."""
-    coded = with_decoded_text(with_token_ids(docs.select("doc_id", "text")).drop("text"))
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    found = _round_trip("text", "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests, tokenizer_file)
+    return docs.select("doc_id", found.alias("coded")).select("doc_id", "coded.*")
 
 
 def bpe_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
