@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document in the mix, and the text they decode to."""
-    coded = bpe.with_token_ids(docs.select("doc_id", "source", "text")).drop("text")
-    return bpe.with_decoded_text(coded)
+    return bpe.with_round_trip(docs.select("doc_id", "source", "text")).drop("text")
 
 
 STAGES = [
