@@ -26,8 +26,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +41,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_PARAMS = model.TreeParams()
 MAX_BINS = 64
-FORMAT_VERSION = 4
-# A small grid for routine tuning runs; FULL_GRID in basketcast.operators.model holds
-# the full 2,187-candidate grid.
-QUICK_GRID = {
-    "n_estimators": [10, 20],
-    "max_depth": [3, 5],
-    "learning_rate": [0.1],
-    "subsample": [1.0],
-    "colsample_bytree": [1.0],
-    "gamma": [0],
-    "min_child_weight": [1],
-}
+FORMAT_VERSION = 5
 
 PREPARED_COLUMNS = [
     "customer_id",
@@ -115,11 +102,14 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select(*PREPARED_COLUMNS)
 
 
-def fingerprint(base_dir: str, params: model.TreeParams, include_current: bool = True) -> str:
+def fingerprint(base_dir: str, include_current: bool = True) -> str:
+    """The key under which versions for these tables and this kind of history are registered.
+
+    Model parameters are no part of it: the newest version serves, however it was tuned.
+    """
     text = json.dumps(
         {
             "input": base_dir if "://" in base_dir else os.path.abspath(base_dir),
-            "params": model.params_row(params),
             "include_current": include_current,
             "format": FORMAT_VERSION,
         },
@@ -157,17 +147,26 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS, include_current: bool = True
+    spark: SparkSession,
+    base_dir: str,
+    params: model.TreeParams | None = None,
+    include_current: bool = True,
+    plan: ShopPlan | None = None,
+    split: DataFrame | None = None,
 ) -> str:
-    """Retrain on the current tables and publish a complete new version.
+    """Retrain on the current tables and publish a complete new version, which request
+    scoring uses from then on.
 
-    ``include_current=False`` trains on the leak-free rolling mean (the three months
-    before the labelled one); scoring with that version uses the same definition.
+    Without ``params`` the new version keeps those of the version in use, so that a tuned
+    model stays tuned.  ``include_current=False`` trains on the leak-free rolling mean (the
+    three months before the labelled one); scoring with that version uses the same
+    definition.  ``plan`` and ``split`` save the work of a caller who has them already.
     """
-    plan = ShopPlan(spark, base_dir, include_current)
+    params = params or params_in_use(spark, base_dir, include_current)
+    plan = plan or ShopPlan(spark, base_dir, include_current)
     folder = new_folder(spark, "versions")
     write_prepared(plan, folder)
-    split = split_rows(plan)
+    split = split_rows(plan) if split is None else split
     fitted = fit_on_split(plan, split, params)
     fitted.write().overwrite().save(f"{folder}/model")
     # Written once: every metric below reads the scored rows instead of scoring again.
@@ -183,7 +182,7 @@ def publish(
     spark.createDataFrame([(json.dumps(options, sort_keys=True),)], "options string").write.mode("overwrite").json(
         f"{folder}/options"
     )
-    files.register_version(spark, fingerprint(base_dir, params, include_current), folder, options)
+    files.register_version(spark, fingerprint(base_dir, include_current), folder, options)
     return folder
 
 
@@ -199,14 +198,17 @@ def load_published(spark: SparkSession, folder: str) -> Published:
     )
 
 
-def published(
-    spark: SparkSession, base_dir: str, params: model.TreeParams = DEFAULT_PARAMS, include_current: bool = True
-) -> Published:
-    """The newest published version for these tables and options, training one first
-    when none exists."""
-    folder = files.latest_version(spark, fingerprint(base_dir, params, include_current))
+def params_in_use(spark: SparkSession, base_dir: str, include_current: bool = True) -> model.TreeParams:
+    """Parameters of the version that scoring uses; the defaults when there is none."""
+    options = files.latest_options(spark, fingerprint(base_dir, include_current))
+    return model.TreeParams(**options["params"]) if options else DEFAULT_PARAMS
+
+
+def published(spark: SparkSession, base_dir: str, include_current: bool = True) -> Published:
+    """The newest published version for these tables, training one first when none exists."""
+    folder = files.latest_version(spark, fingerprint(base_dir, include_current))
     if folder is None:
-        folder = publish(spark, base_dir, params, include_current)
+        folder = publish(spark, base_dir, None, include_current)
     return load_published(spark, folder)
 
 
@@ -300,66 +302,3 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     both = a.join(b, ["customer_id", "product_id", "order_month"], "full")
     same = F.coalesce((F.col("probability_saved") == F.col("probability_loaded")) & (F.col("_ps") == F.col("_pl")), F.lit(False))
     return both.select("customer_id", "product_id", "order_month", "probability_saved", "probability_loaded", same.alias("same"))
-
-
-def tuning_report(results: list[tuple[model.TreeParams, float]], spark: SparkSession) -> DataFrame:
-    """One row per candidate: parameters, mean fold ROC AUC and rank (1 = best; equal
-    means share a rank)."""
-    rows = [
-        (
-            int(p.n_estimators),
-            int(p.max_depth),
-            float(p.learning_rate),
-            float(p.subsample),
-            float(p.colsample_bytree),
-            float(p.gamma),
-            int(p.min_child_weight),
-            float(s),
-        )
-        for p, s in results
-    ]
-    df = spark.createDataFrame(
-        rows,
-        "n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
-        "gamma double, min_child_weight int, mean_auc double",
-    )
-    from pyspark.sql import Window
-
-    return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_auc").desc())).cast("int"))
-
-
-def grid_search_fit(
-    plan: ShopPlan, grid: dict[str, list], folds: int = 5, parallelism: int = 4
-) -> tuple[PipelineModel, DataFrame]:
-    """Cross-validate every candidate on stratified folds (ROC AUC), refit the best on
-    all training rows, and report the candidates."""
-    split = split_rows(plan)
-    train = sampling.cv_folds(split.where(~F.col("is_test")), folds, sampling_plan.FOLD_SEED)
-    data = model.training_frame(train)
-    candidates = model.grid_candidates(grid)
-    estimator = model.build_pipeline(candidates[0], MAX_BINS)
-    gbt = estimator.getStages()[-1]
-    maps = [{getattr(gbt, k): v for k, v in c.spark_params().items()} for c in candidates]
-    evaluator = BinaryClassificationEvaluator(
-        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
-    )
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        foldCol="fold",
-        numFolds=folds,
-        parallelism=parallelism,
-        seed=sampling_plan.FOLD_SEED,
-    )
-    fitted = cv.fit(data)
-    report = tuning_report(list(zip(candidates, fitted.avgMetrics)), plan.spark)
-    return fitted.bestModel, report
-
-
-def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tune over a small grid with five stratified folds and refit the best; returns
-    the tuning report of the candidates, best first."""
-    _, report = grid_search_fit(ShopPlan(spark, base_dir), QUICK_GRID)
-    return report.orderBy("rank")
-

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -82,11 +82,21 @@ def register_version(spark: SparkSession, fingerprint: str, version: str, option
     spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(_registry_path(spark))
 
 
-def latest_version(spark: SparkSession, fingerprint: str) -> str | None:
-    """Folder of the newest published version built from the same input and options."""
+def _latest(spark: SparkSession, fingerprint: str) -> Row | None:
     try:
         reg = spark.read.schema(REGISTRY_SCHEMA).parquet(_registry_path(spark))
     except AnalysisException:
         return None
-    rows = reg.where(F.col("fingerprint") == fingerprint).orderBy(F.col("created_at").desc()).limit(1).collect()
-    return rows[0]["version"] if rows else None
+    return reg.where(F.col("fingerprint") == fingerprint).orderBy(F.col("created_at").desc()).first()
+
+
+def latest_version(spark: SparkSession, fingerprint: str) -> str | None:
+    """Folder of the newest version registered under a fingerprint."""
+    row = _latest(spark, fingerprint)
+    return row["version"] if row else None
+
+
+def latest_options(spark: SparkSession, fingerprint: str) -> dict | None:
+    """Options of the newest version registered under a fingerprint."""
+    row = _latest(spark, fingerprint)
+    return json.loads(row["options"]) if row else None

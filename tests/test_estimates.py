@@ -31,12 +31,5 @@ def test_holdout_auc_matches_evaluator_and_beats_chance(spark):
     assert metrics[("support", "accuracy")] == scored.count()
 
 
-def test_tuning_report_ranks_ties_together(spark):
-    params = model.grid_candidates({**training.QUICK_GRID, "n_estimators": [10], "max_depth": [3, 4, 5]})
-    report = training.tuning_report(list(zip(params, [0.8, 0.9, 0.8])), spark)
-    ranks = {r.max_depth: r.rank for r in report.collect()}
-    assert ranks == {4: 1, 3: 2, 5: 2}
-
-
 def test_full_grid_size():
     assert len(model.grid_candidates(model.FULL_GRID)) == 2187

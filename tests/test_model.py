@@ -47,9 +47,9 @@ def test_predictions_stay_with_their_version(spark, base, tmp_path):
 
 
 def test_remote_inputs_do_not_depend_on_the_working_directory(monkeypatch, tmp_path):
-    here = training.fingerprint("s3a://shop/tables", training.DEFAULT_PARAMS)
+    here = training.fingerprint("s3a://shop/tables")
     monkeypatch.chdir(tmp_path)
-    assert training.fingerprint("s3a://shop/tables", training.DEFAULT_PARAMS) == here
+    assert training.fingerprint("s3a://shop/tables") == here
 
 
 def test_importances_sum_to_one(spark, base, pub):
