@@ -17,9 +17,10 @@ import html
 import math
 import re
 import zlib
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -28,16 +29,20 @@ from pyspark.sql import functions as F
 
 #: Most pages that the classifier is fitted to, and the longest among them.
 TRAINING_PAGES = 1_000
-TRAINING_CHARS = 200_000
+TRAINING_CHARS = 100_000
 TIE = 0.6
 
+#: A quotation mark opens a value only right after the equals sign.
+_ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg(?!\b[^>]*/>)|iframe|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg(?!\b[^>]*/>)|iframe|textarea|select|button)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[!?][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+")
+#: In names such as "with-sidebar", what follows tells of another element.
+_ABOUT_OTHERS = frozenset("with without has no show hide".split())
 _SPACE = re.compile(r"\s+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
 #: Elements that hold no blocks.  All that a head may hold is skipped or empty itself, so other text belongs to the body.
@@ -56,13 +61,17 @@ _ROWS = 1 << 12
 
 @dataclass
 class Block:
-    """A run of text between block elements."""
+    """A run of text between block elements.  ``side`` is 1 if the element names around it
+    say content, -1 if they say boilerplate and 0 if they say neither."""
 
     text: str
     path: tuple[int, ...]
     names: tuple[str, ...]
     linked: float
     side: int
+    #: The form that made it boilerplate, and the side that it has without that form.
+    form: int = 0
+    outside: int = 0
 
     @property
     def heading(self) -> bool:
@@ -71,7 +80,11 @@ class Block:
 
 
 def page_blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order; scripts, styles, comments and controls left out."""
+    """The text blocks of a page in order; scripts, styles, comments and controls left out.
+
+    An article's own header counts as a header.  A form that holds most of the page's text is
+    taken for its wrapping.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, int, tuple[str, ...], int]] = []
     parts: list[str] = []
@@ -81,10 +94,12 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal parts, linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            side = next((s for _, _, _, s in reversed(stack) if s), 0)
+            sides = [(s, i if tag == "form" else 0) for tag, i, _, s in reversed(stack) if s]
+            side, form = sides[0] if sides else (0, 0)
+            outside = next((s for s, i in sides if not i), 0)
             names = tuple(n for _, _, own, _ in stack[-6:] for n in own)
             boxes = tuple(i for tag, i, _, _ in stack if tag not in _INLINE)
-            blocks.append(Block(text, boxes, names, min(1.0, linked / len(text)), side))
+            blocks.append(Block(text, boxes, names, min(1.0, linked / len(text)), side, form, outside))
         parts, linked = [], 0
 
     for token in _TOKEN.finditer(page or ""):
@@ -112,15 +127,25 @@ def page_blocks(page: str | None) -> list[Block]:
                 while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p"):
                     stack.pop()
             count += 1
-            words = [w for m in _NAMES.findall(token[4]) for w in _NAME_WORD.findall("".join(m).lower())]
-            stack.append((tag, count, (f"<{tag}>", *words), _side(tag, words)))
+            names = [_NAME_WORD.findall(name) for m in _NAMES.findall(token[4]) for name in "".join(m).lower().split()]
+            words = [w for name in names for w in takewhile(lambda w: w not in _ABOUT_OTHERS, name)]
+            stack.append((tag, count, (f"<{tag}>", *words), _side(tag, words, [name[0] for name in names if len(name) == 1])))
     finish()
+    held = Counter()
+    for block in blocks:
+        held[block.form] += len(block.text)
+    for block in blocks:
+        if block.form and 2 * held[block.form] > held.total():
+            block.side = block.outside
     return blocks
 
 
-def _side(tag: str, words: list[str]) -> int:
-    """1 if an element's name says content, -1 if it says boilerplate, 0 if neither."""
-    if tag in _OTHER_ELEMENTS or any(w in _OTHER_NAMES for w in words):
+def _side(tag: str, words: list[str], whole: list[str]) -> int:
+    """What an element's names say of its text.  ``whole`` are the names of a single word:
+    on elements made for content, only such a name can say otherwise."""
+    if tag in ("html", "body"):
+        return 0
+    if tag in _OTHER_ELEMENTS or any(w in _OTHER_NAMES for w in (whole if tag in _CONTENT_ELEMENTS else words)):
         return -1
     return int(tag in _CONTENT_ELEMENTS or any(w in _CONTENT_NAMES for w in words))
 
@@ -188,25 +213,27 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
     A positive score is the capacity from the source, a negative one that to the sink;
     edges hold in both directions.  Flow is pushed along shortest paths until none is left.
+    Nodes from which a search found no sink can never reach one later, so none is searched twice.
     """
     capacity: list[dict[int, float]] = [{} for _ in scores]
     for a, b, c in edges:
         capacity[a][b] = capacity[a].get(b, 0.0) + c
         capacity[b][a] = capacity[b].get(a, 0.0) + c
-    spare = list(scores)
+    spare, closed = list(scores), set()
     for source in range(len(scores)):
-        while spare[source] > 1e-9:
+        while spare[source] > 1e-9 and source not in closed:
             came, waiting, sink = {source: source}, deque([source]), None
             while waiting and sink is None:
                 node = waiting.popleft()
                 for other, room in capacity[node].items():
-                    if room > 1e-9 and other not in came:
+                    if room > 1e-9 and other not in came and other not in closed:
                         came[other] = node
                         if spare[other] < -1e-9:
                             sink = other
                             break
                         waiting.append(other)
             if sink is None:
+                closed |= came.keys()
                 break
             path, node = [], sink
             while node != source:
@@ -235,7 +262,10 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
 
 def with_main_text(pages: DataFrame, column: str = "text", source: str = "html") -> DataFrame:
     """``pages`` with the main text of each whole page; null pages have an empty one."""
-    sample = pages.where(F.length(source) <= TRAINING_CHARS).orderBy(F.xxhash64(source)).select(source).limit(TRAINING_PAGES)
+    # Thinned out where the pages lie: what the tasks send does not grow with their number.
+    share = min(1.0, 1.5 * TRAINING_PAGES / max(1, pages.count()))
+    chosen = F.pmod(F.xxhash64(source, F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = pages.where(chosen & (F.length(source) <= TRAINING_CHARS)).orderBy(F.xxhash64(source)).select(source).limit(TRAINING_PAGES)
     weights = pages.sparkSession.sparkContext.broadcast(fit_blocks([row[0] for row in sample.collect()]))
 
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

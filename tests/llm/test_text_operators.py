@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -172,6 +174,32 @@ def test_pages_without_end_tags_keep_their_text():
     assert [b.text for b in main_text.page_blocks("<head><title>Name</title><p>One.")] == ["One."]
 
 
+ARTICLE = "<h1>Name</h1><p>The first paragraph is long, and it ends well.</p><p>So does the second one, which says a little more.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post with-sidebar">{}</article><div class="sidebar">Links</div>',
+        '<body class="has-sidebar page"><div class="content">{}</div><div class="nav">Home</div>',
+        '<body><form id="page" action="/"><div class="menu">Home</div><div class="content">{}</div></form>',
+        "<body><form><div>{}</div><footer>us</footer></form>",
+        '<article title=it\'s>{}</article><div class="ad"">Buy now</div>',
+        '<main><div class="x" title="a > b">{}</div></main><article class="comment">I liked it.</article>',
+    ],
+)
+def test_ordinary_pages_keep_their_article(page):
+    text = "\n".join(re.findall(r">([^<]+)<", ARTICLE))
+    assert main_text.main_text(page.format(ARTICLE), main_text.fit_blocks([])) == text
+
+
+def test_time_follows_the_length_of_a_page():
+    page = "<article>" + "<p>A sentence of some words, as any other.</p>" * 40_000 + "</article>"
+    start = time.perf_counter()
+    assert main_text.main_text(page, main_text.fit_blocks([])).count("\n") == 39_999
+    assert time.perf_counter() - start < 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(50):
