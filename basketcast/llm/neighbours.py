@@ -5,6 +5,7 @@ parts of equal size with few edges between them, and a small neural classifier l
 which part a vector belongs to.  The classifier then deals all vectors into parts and
 sends each query to its most probable ones, where it is compared with every vector.  How
 many parts a query visits is decided on the sample: as many as the wanted recall takes.
+It visits more where those hold too few vectors for a full answer.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from basketcast.session import materialize
 
 #: Most vectors that the partition is learned from.
 SAMPLE_ROWS = 4_096
-PARTS = 16
+#: Fewest and most parts; between them a part has about so many vectors.
+PARTS, MOST_PARTS = 16, 256
+PART_ROWS = 100_000
 RECALL = 0.97
 NEAREST = 10
 BLOCK_ROWS = 4_096
@@ -107,14 +110,19 @@ def train_router(vectors: np.ndarray, parts: int = PARTS, recall: float = RECALL
     return Router(center, scale, tuple(weights), visits)
 
 
-def _with_parts(rows: DataFrame, router: Router, visits: int) -> DataFrame:
-    """``rows`` once for each of their ``visits`` most probable parts."""
-    shared = rows.sparkSession.sparkContext.broadcast(router)
+def _with_parts(rows: DataFrame, router: Router, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """``rows`` once for each of their ``visits`` most probable parts, and for as many more
+    as it takes to meet ``least`` vectors, given the ``sizes`` of the parts."""
+    shared = rows.sparkSession.sparkContext.broadcast((router, sizes))
 
     def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        router, sizes = shared.value
         for batch in batches:
-            order = np.argsort(-shared.value.scores(np.stack(batch.to_list())), axis=1, kind="stable") if len(batch) else []
-            yield pd.Series([row[:visits] for row in order], dtype=object)
+            order = np.argsort(-router.scores(np.stack(batch.to_list())), axis=1, kind="stable") if len(batch) else []
+            if sizes is None:
+                yield pd.Series([row[:visits] for row in order], dtype=object)
+            else:
+                yield pd.Series([row[: max(visits, int(np.searchsorted(np.cumsum(sizes[row]), least)) + 1)] for row in order], dtype=object)
 
     route.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return rows.withColumn("part", F.explode(F.pandas_udf(route, "array<int>")("vector")))
@@ -160,12 +168,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEAR
         return rows.where(F.col("id").isNotNull() & usable("vector")).dropDuplicates(["id"])
 
     rows = materialize(clean(vectors), spark, "vectors")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()
-    if sample.empty:
+    count_all = rows.count()
+    if not count_all:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = train_router(np.stack(sample.vector.to_list()))
-    parts = in_blocks(_with_parts(rows, router, 1), ["part"], block_rows)
-    asked = in_blocks(_with_parts(clean(queries), router, router.visits), ["part"], block_rows)
+    # Thinned out where the rows lie, so that no task is sent a sample of every other.
+    share = min(1.0, 1.5 * SAMPLE_ROWS / count_all)
+    chosen = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
+    sample = chosen.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()
+    wanted_parts = min(MOST_PARTS, max(PARTS, 1 << (count_all // PART_ROWS).bit_length()))
+    router = train_router(np.stack(sample.vector.to_list()), wanted_parts)
+    dealt = materialize(_with_parts(rows, router, 1), spark, "vector_parts")
+    sizes = np.zeros(router.weights[-1].size, dtype=np.int64)
+    for part, size in dealt.groupBy("part").count().collect():
+        sizes[part] = size
+    parts = in_blocks(dealt, ["part"], block_rows)
+    # One more than the answers, as a query may meet itself.
+    asked = in_blocks(_with_parts(clean(queries), router, router.visits, sizes, count + 1), ["part"], block_rows)
     asked = asked.select("part", F.col("block").alias("query_block"), F.col("members").alias("queries"))
     pairs = parts.join(asked, "part").repartition("part", "block", "query_block")
     found = pairs.select("members", "queries").mapInArrow(_rerank(count), "query_id long, vec_id long, score double")
