@@ -150,8 +150,8 @@ def _compare(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[object, ...] = (None,)
         for batch in batches:
-            for label, block, shard, query in zip(*(batch.column(n) for n in ("label", "block", "members", "queries"))):
-                key = label.as_py(), block.as_py(), len(shard)
+            for label, length, block, shard, query in zip(*(batch.column(n) for n in ("label", "length", "block", "members", "queries"))):
+                key = label.as_py(), length.as_py(), block.as_py()
                 if held[0] != key:
                     ids, table = members(shard)
                     exact = table / np.linalg.norm(table, axis=1, keepdims=True)
@@ -193,9 +193,14 @@ def embedding_components(vectors: DataFrame, least: float = SIMILARITY, shard_ro
     rows = materialize(rows, spark, "vectors")
     compared = rows.where(F.col("label").isNotNull() & usable("vector")).withColumn("length", F.size("vector"))
     shards = materialize(in_blocks(compared.select("id", "vector", "label", "length"), ["label", "length"], shard_rows), spark, "shards")
-    queries = shards.select("label", "length", F.col("block").alias("query_block"), F.col("members").alias("queries"))
-    pairs = shards.join(queries, ["label", "length"]).repartition("label", "length", "block", "query_block")
-    found = pairs.select("label", "block", "members", "queries").mapInArrow(_compare(least), "id long, n long, other long")
+    # Queries travel to every shard of their label; a shard stays in one place, and as the
+    # join sorts by shard, its graph is built once for all of them.
+    keys = ["label", "length", "block"]
+    places = shards.groupBy("label", "length").agg(F.collect_list("block").alias("blocks"))
+    queries = shards.select("label", "length", F.col("members").alias("queries")).join(places, ["label", "length"])
+    queries = queries.select("label", "length", F.explode("blocks").alias("block"), "queries")
+    pairs = shards.hint("merge").join(queries, keys).select(*keys, "members", "queries")
+    found = pairs.mapInArrow(_compare(least), "id long, n long, other long")
     found = materialize(found, spark, "vector_links")
     roots = connected_components(found.select("id", "other"))
     counts = found.groupBy(F.col("id").alias("_id")).agg(F.sum("n").alias("n_links"))

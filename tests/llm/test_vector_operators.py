@@ -49,3 +49,28 @@ def test_neighbours_recall_and_ties(spark):
         hits += len({r.vec_id for r in found if r.query_id == q} & set(ids[np.lexsort((ids, distance))[:10]].tolist()))
     assert hits >= 0.9 * 300
     assert nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_every_query_gets_ten_answers(spark):
+    """Small uneven clusters: the likeliest parts hold fewer vectors than are asked for."""
+    rng = np.random.default_rng(3)
+    sizes = [90, 40, 20, 20, 10, 8, 6, 4, 1, 1]
+    vectors = np.concatenate([rng.normal(10 * i, 0.1, (n, 8)) for i, n in enumerate(sizes)])
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    found = nearest_neighbours(df, df).groupBy("query_id").count().collect()
+    assert len(found) == 200 and all(r["count"] == 10 for r in found)
+    assert all(r["count"] == 6 for r in nearest_neighbours(df.limit(7), df.limit(7)).groupBy("query_id").count().collect())
+
+
+def test_links_in_a_large_label_and_of_mixed_lengths(spark):
+    """Thousands of vectors in one label are searched through graphs; other lengths share
+    its name, shard number and number of rows."""
+    rng = np.random.default_rng(4)
+    near = np.repeat(rng.normal(size=(1500, 16)), 2, axis=0) + rng.normal(scale=0.05, size=(3000, 16))
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    short = rng.normal(size=(3000, 4))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(near)] + [(10_000 + i, v.tolist(), 1) for i, v in enumerate(short)]
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embedding_components(df, shard_rows=1500).collect()}
+    assert len(found) == 6000 and [found[i] for i in range(3000)] == links.tolist()
