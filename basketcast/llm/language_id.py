@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.classifiers import fold
+from basketcast.session import materialize
 
 WINDOW = 256
 WIDTHS = (2, 3, 4, 5)
@@ -146,6 +147,8 @@ def training_passages(docs: DataFrame, passages: int = TRAINING_PASSAGES) -> pd.
     """
     known = docs.where(F.col("lang").isNotNull() & has_letter("text")).select("doc_id", "text", "lang")
     sizes = docs.where(F.col("lang").isNotNull()).groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+    # Written first: Spark then sees how small it is and leaves the texts where they are.
+    sizes = materialize(sizes, docs.sparkSession, "language_sizes")
     languages = max(1, sizes.count())
     share = 1.2 * passages / PASSAGES_PER_TEXT / languages / F.col("_rows")
     chosen = known.join(sizes, F.col("lang") == F.col("_lang")).where(_chance("doc_id") < share)
