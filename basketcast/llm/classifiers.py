@@ -73,6 +73,7 @@ def with_score(docs: DataFrame, model: subwords.SubwordModel, window: int | None
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(np.array([text_score(shared.value, t, window) for t in batch], dtype=float))
+        shared.value.forget()
 
     scores.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return docs.withColumn(column, F.pandas_udf(scores, "double")("text"))

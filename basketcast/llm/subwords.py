@@ -21,7 +21,9 @@ import numpy as np
 
 NGRAMS = (3, 4, 5)
 SLICE_CHARS = 1 << 18
-CACHED_WORDS = 400_000
+#: Words whose logit a Python worker keeps during a task, and the longest among them.
+CACHED_WORDS = 100_000
+CACHED_CHARS = 40
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0x100000001B3, dtype=np.uint64))
 _SPACE = 32
@@ -49,6 +51,10 @@ class SubwordModel:
         parts = [self._of(words) for words in text_words(text, self.lower)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
+    def forget(self) -> None:
+        """Drops the kept words: Python workers outlive the tasks that filled them."""
+        self._known.clear()
+
     def _of(self, words: list[str]) -> np.ndarray:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
@@ -57,8 +63,9 @@ class SubwordModel:
             unknown = list({w for w, x in zip(words, found) if x is None})
             rows, at = subword_rows(unknown, self.logits.size)
             sums = np.bincount(at, self.logits[rows], len(unknown))
-            self._known.update(zip(unknown, (sums / np.bincount(at, minlength=len(unknown))).tolist()))
-            found = [self._known[w] if x is None else x for w, x in zip(words, found)]
+            new = dict(zip(unknown, (sums / np.bincount(at, minlength=len(unknown))).tolist()))
+            self._known.update((w, x) for w, x in new.items() if len(w) <= CACHED_CHARS)
+            found = [new[w] if x is None else x for w, x in zip(words, found)]
         values = np.array(found)
         if self.repeat is not None:
             again = repeated(words)
