@@ -220,11 +220,11 @@ def pair_encoder(spark: SparkSession, base_dir: str) -> DataFrame:
     return ShopPlan(spark, base_dir).encoders.pair
 
 
-def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Seven model features and the label of every active-panel row, also written as
-    CSV with a header to a new workspace folder."""
+    CSV with a header to ``folder``, overwriting it (by default a new workspace folder)."""
     table = ShopPlan(spark, base_dir).feature_table
-    files.write_csv(table, new_folder(spark, "features"))
+    files.write_csv(table, folder or new_folder(spark, "features"))
     return table
 
 
@@ -235,9 +235,10 @@ def encoder_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoding.encoder_rows(encoding.read_encoders(spark, folder))
 
 
-def csv_history_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The active panel after writing it as CSV history and reading it back typed."""
-    folder = new_folder(spark, "history")
+def csv_history_roundtrip(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The active panel after writing it as CSV history and reading it back typed.  The
+    history in ``folder`` is overwritten (by default a new workspace folder is used)."""
+    folder = folder or new_folder(spark, "history")
     files.write_history_csv(ShopPlan(spark, base_dir).active_panel, folder)
     return files.read_history_csv(spark, folder)
 

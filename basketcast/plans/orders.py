@@ -53,10 +53,11 @@ def upsert_into(table: SnapshotTable, changes: DataFrame, number: int | None = N
     return table.spark.read.schema(table.schema).parquet(table.snapshot_path(committed))
 
 
-def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the order extract into a new persistent current-orders table: one row per
-    order, the version with the greatest ``entered_at``."""
-    table = SnapshotTable(spark, new_folder(spark, "tables", "current_orders"), ORDER_HEADERS)
+def order_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the order extract into the persistent current-orders table in ``folder``: one
+    row per order, the version with the greatest ``entered_at``.  By default the table is
+    a new one in the workspace."""
+    table = SnapshotTable(spark, folder or new_folder(spark, "tables", "current_orders"), ORDER_HEADERS)
     return upsert_into(table, Shop(spark, base_dir).order_headers)
 
 

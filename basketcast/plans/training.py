@@ -94,11 +94,12 @@ def write_prepared(plan: ShopPlan, folder: str) -> DataFrame:
     return table
 
 
-def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
+def prepare_training_data(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Encoded training feature table of every month of every bought pair; publishes
-    the history, the encoders, the table itself and the class-count report."""
+    the history, the encoders, the table itself and the class-count report in ``folder``,
+    overwriting earlier ones (by default in a new workspace folder)."""
     plan = ShopPlan(spark, base_dir)
-    table = write_prepared(plan, new_folder(spark, "prepared"))
+    table = write_prepared(plan, folder or new_folder(spark, "prepared"))
     return table.select(*PREPARED_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,25 @@ def write_json_records(df: DataFrame, path: str) -> None:
 _NULL_MARK = "\u0000"
 
 
+# Line breaks in text are written as these marks, so that a row stays one line and large
+# files can be read in parts.
+_MARKS = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _replaced(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in df.dtypes if kind == "string"}
+    for old, new in pairs:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return df.withColumns(texts) if texts else df
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV text with a header row, overwriting what was there.  Values keep their
     leading and trailing spaces (Spark's writer trims them unless told not to), and
-    empty text is written quoted so that it is not read back as null."""
+    empty text is written quoted so that it is not read back as null.  Line breaks and
+    percent signs in text are percent-encoded."""
     (
-        df.write.mode("overwrite")
+        _replaced(df, _MARKS).write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -60,7 +74,7 @@ def write_history_csv(panel: DataFrame, path: str) -> None:
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV scoring history back with its declared schema (no inference)."""
-    return (
+    written = (
         spark.read.schema(PANEL)
         .option("header", True)
         .option("mode", "FAILFAST")
@@ -70,6 +84,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", _NULL_MARK)
         .csv(path)
     )
+    return _replaced(written, [(mark, text) for text, mark in reversed(_MARKS)])
 
 
 def _registry_path(spark: SparkSession) -> str:

@@ -95,10 +95,11 @@ def start_order_months(headers: DataFrame, lines: DataFrame, state: OrderMonthSt
     run_available(writer, checkpoint)
 
 
-def order_stream_purchase_months(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_stream_purchase_months(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the order headers and lines of ``base_dir`` and return the maintained
-    purchase-months table after the last batch."""
-    folder = new_folder(spark, "streams", "purchase_months")
+    purchase-months table after the last batch.  A later call with the same ``folder``
+    goes on from its checkpoint."""
+    folder = folder or new_folder(spark, "streams", "purchase_months")
     state = OrderMonthState(spark, folder)
     headers = table_stream(spark, base_dir, "order_headers", ORDER_HEADERS)
     lines = table_stream(spark, base_dir, "order_details", ORDER_DETAILS)

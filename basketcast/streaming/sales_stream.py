@@ -43,10 +43,11 @@ def start_summary(lines: DataFrame, products: DataFrame, output: SnapshotTable,
     run_available(writer, checkpoint)
 
 
-def sales_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_summary_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the order lines of ``base_dir`` through the summary and return the
-    summary published after the last batch."""
-    folder = new_folder(spark, "streams", "sales_summary")
+    summary published after the last batch.  A later call with the same ``folder`` goes
+    on from its checkpoint."""
+    folder = folder or new_folder(spark, "streams", "sales_summary")
     output = SnapshotTable(spark, f"{folder}/summary", SUMMARY_SCHEMA)
     lines = table_stream(spark, base_dir, "order_details", ORDER_DETAILS)
     start_summary(lines, Shop(spark, base_dir).products, output, f"{folder}/checkpoint")
