@@ -160,6 +160,10 @@ class BpeCodec:
         """The labels of the ids, with a space between them."""
         return " ".join(map(self.labels.__getitem__, ids.tolist()))
 
+    def forget_older(self) -> None:
+        """Keeps only the words seen last: Python workers outlive the tasks that filled them."""
+        self._older = {}
+
     def _learn(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Ids of distinct runs of text without white space, kept for later texts.
 
@@ -274,6 +278,7 @@ def _round_trip(column: str, fields: str, describe: Callable[[np.ndarray, str],
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 ids = map(codec.encode, batch[start : start + ROWS_AT_ONCE])
                 yield pd.DataFrame([describe(i, codec.decode(i)) for i in ids], columns=names)
+        codec.forget_older()
 
     code.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(code, fields).asNondeterministic()(column)
