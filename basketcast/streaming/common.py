@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(
     spark: SparkSession,
@@ -41,6 +44,16 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; a later run with the same
-    checkpoint resumes after the last committed batch."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    checkpoint resumes after the last committed batch.
+
+    State is kept on the executors' disks, so it may outgrow their memory; a checkpoint
+    keeps the kind of store that it began with.
+    """
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
