@@ -14,6 +14,11 @@ The first document with a minimum need not have the passage around it.  So where
 functions find shared minima and no match was found, each run of 50 words is looked up as a
 whole, and the document is compared with the first one that has it too.
 
+A passage can also be edited again and again, until it resembles a later version but no
+longer the first.  Each comparison therefore notes the few shingles by which a text departs
+from the earlier one amid shared words.  Where it found no match, the document is compared
+with the first one that departs in the same way.
+
 A minimum that very many documents share never gathers in one task: each batch of texts
 links its own documents to its first one and passes on only that.
 """
@@ -44,6 +49,8 @@ _PAIR = "key long, to_key long, rank long, to_rank long, first long, last long,
 #: Kinds of pairs: two documents; or a document with itself, for the parts where every hash
 #: function finds minima that other documents have too, or that earlier ones have.
 _PAIRED, _SHARED, _PRECEDED = range(3)
+_FOUND = "key long, rank long, to_rank long, first_word long, n_words long, edit long, matched boolean"
+_FOUND_NAMES = [column.split()[0] for column in _FOUND.split(", ")]
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -253,7 +260,14 @@ def _distinct(places: np.ndarray, before: np.ndarray, width: int, size: int) ->
 
 
 def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
-    """(first word, words) of the passages of ``later`` that also stand in ``earlier``.
+    """(first word, words) of the passages of ``later`` that also stand in ``earlier``."""
+    return compare_codes(later, earlier)[0]
+
+
+def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """The passages of ``later`` that also stand in ``earlier``, as (first word, words); and
+    the places and hashes of its edits: shingles that ``earlier`` lacks, in gaps between
+    shared ones that are too short for a passage.
 
     Each stretch of shared shingles is held against every place of the earlier text.  One
     that is similar to none is parted at its widest gap; of an unbroken one, the passages
@@ -261,12 +275,14 @@ def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, in
     """
     a, b = shingle_hashes(later), shingle_hashes(earlier)
     if a.size < _WIDTH or b.size < _WIDTH:
-        return []
+        return [], np.zeros(0, dtype=np.int64), a[:0]
     order = np.argsort(b, kind="stable")
     ordered = b[order]
     found = ordered[np.minimum(np.searchsorted(ordered, a), b.size - 1)] == a
     edges = np.flatnonzero(np.diff(np.r_[False, found, False].astype(np.int8)))
     runs, spans = list(zip(edges[::2].tolist(), edges[1::2].tolist())), []
+    gaps = [np.arange(x[1], y[0]) for x, y in zip(runs, runs[1:]) if y[0] - x[1] < _WIDTH]
+    edits = np.concatenate(gaps) if gaps else np.zeros(0, dtype=np.int64)
     before = np.full(b.size, -a.size - 1)
     before[order[1:]] = np.where(ordered[1:] == ordered[:-1], order[:-1], -a.size - 1)
     every, same = np.arange(b.size), None
@@ -293,18 +309,26 @@ def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, in
             same = np.isin(_run_hashes(a), _run_hashes(b)) if same is None else same
             ends = np.flatnonzero(np.diff(np.r_[False, same[first : last - _WIDTH + 1], False].astype(np.int8))) + first
             spans += [(x, y - x + PASSAGE_WORDS - 1) for x, y in zip(ends[::2].tolist(), ends[1::2].tolist())]
-    return sorted(spans)
+    return sorted(spans), edits, a[edits]
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matching passages of each pair of texts.  Rows with an ``edit`` are shingles by which the
+    later text departs from the earlier one, with the part compared and whether it matched there."""
     for batch in batches:
         rows = []
         names = ("key", "rank", "to_rank", "first", "codes", "to_codes")
         for key, rank, to_rank, start, codes, to_codes in zip(*(batch.column(n).to_pylist() for n in names)):
             later, earlier = (np.frombuffer(c, np.uint16) for c in (codes, to_codes))
-            rows += [(key, rank, to_rank, start + first, count) for first, count in matching_spans(later, earlier)]
-        columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "rank", "to_rank", "first_word", "n_words"])
+            spans, places, edits = compare_codes(later, earlier)
+            rows += [(key, rank, to_rank, start + first, count, None, True) for first, count in spans]
+            for place, edit in zip(places.tolist(), edits.view(np.int64).tolist()):
+                matched = any(first <= place < first + count for first, count in spans)
+                rows.append((key, rank, to_rank, start, later.size, edit, matched))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.bool_() if n == "matched" else pa.int64()) for n, c in zip(_FOUND_NAMES, zip(*rows) if rows else [()] * 7)],
+            _FOUND_NAMES,
+        )
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -313,6 +337,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "rank": F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long")})
 
 
+def _passages(compared: DataFrame) -> DataFrame:
+    return compared.where(F.col("edit").isNull()).drop("edit", "matched")
+
+
 def _part(codes: str, first: str, last: str) -> Column:
     """The codes of the words in the shingles from first to last."""
     words = F.col(last) - F.col(first) + SHINGLE_WORDS
@@ -320,7 +348,7 @@ def _part(codes: str, first: str, last: str) -> Column:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The matching passages of each pair."""
+    """The matching passages of each pair, and the edits between its texts."""
     texts = texts.select(F.col("key").alias("_key"), "codes")
     both = pairs.join(texts, F.col("key") == F.col("_key")).select(
         "to_key", "key", "rank", "to_rank", "first", "to_first", "to_last", _part("codes", "first", "last").alias("part")
@@ -328,7 +356,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = both.join(texts, F.col("to_key") == F.col("_key")).select(
         "key", "rank", "to_rank", "first", F.col("part").alias("codes"), _part("codes", "to_first", "to_last").alias("to_codes")
     )
-    return both.mapInArrow(_verify, "key long, rank long, to_rank long, first_word long, n_words long").distinct()
+    return both.mapInArrow(_verify, _FOUND)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,6 +390,17 @@ def _pairs_by_runs(pairs: DataFrame, texts: DataFrame, found: DataFrame) -> Data
     return of_two.agg(*[column.alias(name) for name, column in ends.items()])
 
 
+def _pairs_by_edits(compared: DataFrame) -> DataFrame:
+    """Documents with edits where no match was found, and the first document with the same edit."""
+    edits = compared.where(F.col("edit").isNotNull()).withColumn("last", F.col("first_word") + F.col("n_words") - SHINGLE_WORDS)
+    holder = F.min(F.struct("rank", "key", F.col("first_word").alias("first"), "last")).alias("to")
+    holders = edits.groupBy(F.col("edit").alias("_edit")).agg(holder)
+    links = edits.where(~F.col("matched")).join(holders, F.col("edit") == F.col("_edit")).where(F.col("key") != F.col("to.key"))
+    of_two = links.groupBy("key", F.col("to.key").alias("to_key"), "rank", F.col("to.rank").alias("to_rank"))
+    ends = {"first": F.min("first_word"), "last": F.max("last"), "to_first": F.min("to.first"), "to_last": F.max("to.last")}
+    return of_two.agg(*[column.alias(name) for name, column in ends.items()])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(key, rank, to_rank, first_word, n_words): passages of a document that an earlier
     one (``to_rank``, smaller or equal id) has too.
@@ -377,9 +416,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     coded = _keyed(docs.select("doc_id", "text")).select("key", "rank", F.pandas_udf(codes, "binary")("text").alias("codes"))
     coded = materialize(coded, docs.sparkSession, "word_codes").where(F.octet_length("codes") >= 2 * PASSAGE_WORDS)
     pairs = materialize(candidate_pairs(coded), docs.sparkSession, "passage_pairs")
-    found = materialize(_compared(pairs.where(F.col("kind") == _PAIRED), coded), docs.sparkSession, "passages")
-    more = materialize(_pairs_by_runs(pairs.where(F.col("kind") != _PAIRED), coded, found), docs.sparkSession, "passage_pairs")
-    return found.union(_compared(more, coded)).distinct()
+    compared = materialize(_compared(pairs.where(F.col("kind") == _PAIRED), coded), docs.sparkSession, "passages")
+    found = _passages(compared)
+    more = _pairs_by_runs(pairs.where(F.col("kind") != _PAIRED), coded, found).unionByName(_pairs_by_edits(compared))
+    more = materialize(more, docs.sparkSession, "passage_pairs")
+    return found.union(_passages(_compared(more, coded))).distinct()
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

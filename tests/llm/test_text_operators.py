@@ -132,6 +132,27 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert (41, 40, 60, 60) in spans
 
 
+def test_passages_edited_again_and_again_are_found(spark):
+    """Every text with a passage that any earlier text has, by comparing all pairs of a group."""
+    rng, texts, expected = random.Random(40), [], set()
+    for group in range(60):
+        passage, codes = words(3_000 + group, 60), []
+        for version in range(4):
+            own = words(4_000 + 10 * group + version, 120)
+            texts.append(" ".join([*own[:60], *passage, *own[60:]]))
+            codes.append(passages.word_codes(texts[-1]))
+            if any(passages.matching_spans(codes[-1], earlier) for earlier in codes[:-1]):
+                expected.add(len(texts) - 1)
+            passage = list(passage)
+            passage[rng.randrange(60)] = f"edited{group}x{version}"
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(expected) > 170
+    for partitions in (1, 7):
+        found = {r.rank for r in passages.repeated_spans(rows.repartition(partitions)).collect()}
+        # Min-hashes can miss a short passage with an edit amid it, but never a hundredth of them here.
+        assert found <= expected and len(expected - found) <= len(expected) // 100
+
+
 def test_sources_take_their_share(spark):
     texts = [" ".join(words(i, 5 + i % 40)) for i in range(400)]
     docs = documents(spark, texts).withColumn("source", mixing.F.when(mixing.F.col("doc_id") % 3 == 0, "big").otherwise("small"))
