@@ -1,27 +1,24 @@
 """Purchase months kept current while order headers and lines arrive.
 
 Headers and lines arrive as two streams, unioned into one so that each micro-batch
-sees both kinds.  Each batch merges its headers into the current-orders state (the
-latest ``entered_at`` per order wins, so corrections replace earlier versions and
-old or repeated rows change nothing), adds its lines to the set of (order, product)
-line keys, and derives the purchase months from the two states.  A line that
-arrives before its header is kept in the line state and counts once the header
-arrives; a correction that moves an order to another month or customer drops the
-months only the old version supported.
-
-Every state is a snapshot table numbered by the batch id and read "as of before this
-batch", so replaying a batch after a failure rewrites the same snapshots.
+sees both kinds.  Every customer, product and month has a support: the number of orders
+whose current version (the latest ``entered_at``) stands for it.  A batch adds its headers
+and lines to two logs, looks up what those logs hold of the same orders, and writes by how
+much each support changes.  Nothing else is read in full or written again.
+
+So a line that arrives before its header counts once the header arrives; old or repeated
+rows change nothing; and a correction that moves an order to another month or customer
+takes its support from the old month, which goes when no other order supports it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketcast.operators import orders
 from basketcast.session import new_folder
-from basketcast.sources.snapshots import SnapshotTable
+from basketcast.sources.batch_log import BatchLog
 from basketcast.sources.tables import ORDER_DETAILS, ORDER_HEADERS
 from basketcast.streaming.common import run_available, table_stream
 
@@ -41,32 +38,58 @@ MONTHS = T.StructType(
         T.StructField("order_month", T.IntegerType()),
     ]
 )
+CHANGES = T.StructType([*MONTHS.fields, T.StructField("change", T.LongType())])
 
 
 class OrderMonthState:
-    """The three snapshot tables under one folder."""
+    """The logs of headers, lines and changes of support under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.orders = SnapshotTable(spark, f"{folder}/current_orders", ORDER_STATE)
-        self.lines = SnapshotTable(spark, f"{folder}/line_keys", LINE_KEYS)
-        self.months = SnapshotTable(spark, f"{folder}/purchase_months", MONTHS)
+        self.orders = BatchLog(spark, f"{folder}/order_versions", ORDER_STATE)
+        self.lines = BatchLog(spark, f"{folder}/line_keys", LINE_KEYS)
+        self.changes = BatchLog(spark, f"{folder}/purchase_months", CHANGES)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        headers = batch.where(F.col("kind") == "header").select(*ORDER_STATE.fieldNames())
-        new_lines = batch.where(F.col("kind") == "line").select(*LINE_KEYS.fieldNames())
-        current = orders.current_orders(
-            self.orders.read(before=batch_id).unionByName(headers), ORDER_STATE.fieldNames()
-        )
-        self.orders.commit(current, number=batch_id)
-        keys = self.lines.read(before=batch_id).unionByName(new_lines).distinct()
-        self.lines.commit(keys, number=batch_id)
-        dated = self.orders.read().where(F.col("order_date").isNotNull())
-        months = (
-            dated.join(self.lines.read(), "order_id")
-            .select("customer_id", "product_id", F.month("order_date").cast("int").alias("order_month"))
-            .distinct()
-        )
-        self.months.commit(months, number=batch_id)
+        batch = batch.where(F.col("order_id").isNotNull()).persist()
+        try:
+            self.orders.write(batch.where(F.col("kind") == "header"), batch_id)
+            self.lines.write(batch.where(F.col("kind") == "line").distinct(), batch_id)
+            ids = batch.select("order_id")
+            least, most = ids.agg(F.min("order_id"), F.max("order_id")).first()
+            versions, lines = (_of_orders(log.read(), ids, least, most, batch_id) for log in (self.orders, self.lines))
+            self.changes.write(support_changes(versions, lines, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    def read_months(self) -> DataFrame:
+        """The customers, products and months that current orders support."""
+        support = self.changes.read().groupBy(*MONTHS.fieldNames()).agg(F.sum("change").alias("support"))
+        return support.where(F.col("support") > 0).select(*MONTHS.fieldNames())
+
+
+def _of_orders(log: DataFrame, ids: DataFrame, least: int | None, most: int | None, batch_id: int) -> DataFrame:
+    """The rows of a batch, and those of earlier ones for the same orders.  The range of ids
+    lets the scan skip files by their statistics: ids of new orders follow those of old ones."""
+    earlier = log.where((F.col("batch") < batch_id) & F.col("order_id").between(least, most))
+    return log.where(F.col("batch") == batch_id).unionByName(earlier.join(ids, "order_id", "left_semi"))
+
+
+def support_changes(versions: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
+    """By how much a batch changes the support of each customer, product and month, from all
+    versions and lines up to it of the orders that it names."""
+    version = F.struct("entered_at", "customer_id", "order_date")
+    before = F.max(F.when(F.col("batch") < batch_id, version)).alias("before")
+    of_order = versions.groupBy("order_id").agg(before, F.max(version).alias("after"))
+    of_line = lines.groupBy("order_id", "product_id").agg(F.min("batch").alias("since"))
+
+    def supported(name: str, change: Column) -> Column:
+        month = F.month(f"{name}.order_date").cast("int").alias("order_month")
+        return F.struct(F.col(f"{name}.customer_id").alias("customer_id"), month, change.cast("long").alias("change"))
+
+    lost = supported("before", F.when(F.col("since") < batch_id, -1).otherwise(0))
+    both = of_order.join(of_line, "order_id").select("product_id", F.explode(F.array(lost, supported("after", F.lit(1)))).alias("m"))
+    changes = both.where(F.col("m.order_month").isNotNull()).select("m.customer_id", "product_id", "m.order_month", "m.change")
+    return changes.groupBy(*MONTHS.fieldNames()).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def arrivals(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,4 +127,4 @@ def order_stream_purchase_months(spark: SparkSession, base_dir: str, folder: str
     headers = table_stream(spark, base_dir, "order_headers", ORDER_HEADERS)
     lines = table_stream(spark, base_dir, "order_details", ORDER_DETAILS)
     start_order_months(headers, lines, state, f"{folder}/checkpoint")
-    return state.months.read()
+    return state.read_months()

@@ -55,7 +55,7 @@ def test_upsert_continues_its_table(spark, base, scratch):
 @pytest.mark.parametrize(
     "job, written",
     [
-        (order_months.order_stream_purchase_months, "purchase_months/_log"),
+        (order_months.order_stream_purchase_months, "purchase_months"),
         (sales_stream.sales_summary_stream, "summary/_log"),
         (request_stream.score_request_stream, "results"),
     ],

@@ -76,11 +76,39 @@ def test_purchase_months_follow_corrections_and_early_lines(spark, scratch):
     run()
     shop = Shop(spark, base)
     want = orders.purchase_months(shop.order_headers, shop.order_details)
-    got = state.months.read()
+    got = state.read_months()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_writes_only_the_months_it_changes(spark, scratch):
+    state = order_months.OrderMonthState(spark, os.path.join(scratch, "state"))
+
+    def merge(number, headers=(), lines=()):
+        versions = [(i, c, dt.date(2024, m, 1) if m else None, dt.datetime(2024, 1, day)) for i, c, m, day in headers]
+        batch = order_months.arrivals(
+            spark.createDataFrame(versions, order_months.ORDER_STATE), spark.createDataFrame(list(lines), order_months.LINE_KEYS)
+        )
+        state.merge(batch, number)
+        written = state.changes.read().where(F.col("batch") == number).drop("batch").collect()
+        return {tuple(r) for r in written}, {tuple(r) for r in state.read_months().collect()}
+
+    first = {("A", 7, 1), ("A", 8, 1), (None, 7, 2)}
+    changes, months = merge(0, [(1, "A", 1, 1), (2, "A", 1, 1), (3, None, 2, 1)], [(1, 7), (2, 7), (1, 8), (1, 8), (3, 7), (4, 9), (None, 7)])
+    assert changes == {("A", 7, 1, 2), ("A", 8, 1, 1), (None, 7, 2, 1)} and months == first
+    # Delivered again.
+    assert merge(1, [(1, "A", 1, 1)], [(1, 7)]) == (set(), first)
+    # Order 1 moves to March; January keeps the support of order 2 for product 7 only.
+    moved = {("A", 7, 1), ("A", 7, 3), ("A", 8, 3), (None, 7, 2)}
+    changed = {("A", 7, 1, -1), ("A", 8, 1, -1), ("A", 7, 3, 1), ("A", 8, 3, 1)}
+    assert merge(2, [(1, "A", 3, 2)]) == (changed, moved)
+    assert merge(2, [(1, "A", 3, 2)]) == (changed, moved)  # replayed after a failure
+    assert merge(3, [(1, "B", 9, 1)]) == (set(), moved)  # older than the current version
+    # The header of an early line arrives, and order 2 loses its date.
+    assert merge(4, [(4, "C", 4, 1), (2, "A", None, 3)])[1] == (moved | {("C", 9, 4)}) - {("A", 7, 1)}
+    assert merge(5) == (set(), (moved | {("C", 9, 4)}) - {("A", 7, 1)})
+
+
 @pytest.fixture(scope="module")
 def small_model(spark):
     return published(spark, data_dir("sf0.001"))
