@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.operators import encoding, features, history, requests
+from basketcast.operators import encoding, features, history, panel, requests
 from basketcast.operators.panel import PAIR
 from basketcast.plans.common import ShopPlan
 from basketcast.plans.panel import PANEL_PREFIX
@@ -259,19 +259,27 @@ def history_asof_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.lookup_in_month_sets(_requests(plan), plan.pair_months, include_current=False)
 
 
+def publish_history(spark: SparkSession, base_dir: str, folder: str, files: int | None = None) -> None:
+    """Write the history of every bought pair to ``folder`` for lookups of single pairs,
+    in place of what an earlier call wrote there."""
+    history.write_sorted_history(ShopPlan(spark, base_dir).pair_months, folder, files)
+
+
 def history_slice(
     spark: SparkSession,
     base_dir: str,
     customer_id: str | None = None,
     product_id: int | None = None,
     target_month: int = 6,
+    folder: str | None = None,
 ) -> DataFrame:
     """One pair's history up to and including ``target_month``; by default the first
-    active pair in key order."""
-    plan = ShopPlan(spark, base_dir)
-    panel_rows = plan.active_panel
+    active pair in key order.  With the ``folder`` of a published history, only the files
+    that may hold the pair are read, and the orders not at all."""
+    pairs = spark.read.parquet(folder) if folder else ShopPlan(spark, base_dir).pair_months
+    panel_rows = panel.expand_months(pairs)
     if customer_id is None or product_id is None:
-        first = plan.pair_months.agg(F.min(F.struct(*PAIR)).alias("p")).collect()[0]["p"]
+        first = pairs.agg(F.min(F.struct(*PAIR)).alias("p")).collect()[0]["p"]
         if first is None:
             return panel_rows.limit(0)
         customer_id, product_id = first["customer_id"], first["product_id"]

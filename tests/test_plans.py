@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
 import re
 
+import pyarrow.parquet as pq
+
 from basketcast.operators import features, history, orders, panel, ranking
+from basketcast.plans import features as feature_jobs
 from basketcast.plans.common import ShopPlan
 from tests.oracle import data_dir
 
@@ -60,3 +64,22 @@ def test_pair_table_aggregates_on_the_whole_pair(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, product_id#\d+L?, ", text)
+
+
+def test_one_pair_reads_a_small_part_of_the_published_history(spark, scratch):
+    base, folder = data_dir("odd"), f"{scratch}/history"
+    feature_jobs.publish_history(spark, base, folder, files=12)
+    pairs = spark.read.parquet(folder).select("customer_id", "product_id").orderBy("product_id", "customer_id")
+    customer, product = pairs.first()
+    found = feature_jobs.history_slice(spark, base, customer, product, 12, folder)
+    text = plan_text(found)
+    assert f"EqualTo(customer_id,{customer})" in text and f"EqualTo(product_id,{product})" in text
+    ranges = []
+    for path in glob.glob(f"{folder}/*.parquet"):
+        data = pq.ParquetFile(path)
+        groups = [data.metadata.row_group(i).column(data.schema_arrow.names.index("customer_id")) for i in range(data.num_row_groups)]
+        ranges += [(g.statistics.min, g.statistics.max) for g in groups]
+    assert len(ranges) > 8 and sum(low <= customer <= high for low, high in ranges) <= 2
+    want = feature_jobs.history_slice(spark, base, customer, product, 12)
+    assert sorted(found.collect()) == sorted(want.collect()) and found.count() == 12
+    assert feature_jobs.history_slice(spark, base, "nobody", product, 12, folder).count() == 0
