@@ -66,9 +66,10 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     count = codes.size - SHINGLE_WORDS + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
-    h = np.zeros(count, dtype=np.uint64)
+    wide, h = codes.astype(np.uint64), np.zeros(count, dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
-        h = (h ^ codes[k : k + count]) * np.uint64(0xD6E8FEB86659FD93)
+        h ^= wide[k : k + count]
+        h *= np.uint64(0xD6E8FEB86659FD93)
         h ^= h >> np.uint64(32)
     return h
 
@@ -82,20 +83,22 @@ def compact_windows(shingles: np.ndarray, width: int = _WIDTH) -> Iterator[tuple
         block = shingles[start : start + _BLOCK]
         if block.size < width:
             continue
-        places = np.arange(block.size, dtype=np.uint64)
-        for i, seed in enumerate(_SEEDS):
-            h = (block ^ seed) * np.uint64(0xFF51AFD7ED558CCD)
-            h ^= h >> np.uint64(33)
-            least, size = (h & ~np.uint64(_BLOCK - 1)) | places, 1
-            while 2 * size <= width:
-                least, size = np.minimum(least[:-size], least[size:]), 2 * size
-            if size < width:
-                least = np.minimum(least[: size - width], least[width - size :])
-            tops = (least & np.uint64(_BLOCK - 1)).astype(np.int64)
-            minima = h[tops]
-            new = np.r_[True, minima[1:] != minima[:-1]]
-            first, last = _extents(minima[new].tolist(), tops[new].tolist(), block.size)
-            yield (minima[new] & ~np.uint64(7)) | np.uint64(i), first + start, last + start
+        # One row for each hash function.
+        h = (block ^ _SEEDS[:, None]) * np.uint64(0xFF51AFD7ED558CCD)
+        h ^= h >> np.uint64(33)
+        least, size = (h & ~np.uint64(_BLOCK - 1)) | np.arange(block.size, dtype=np.uint64), 1
+        while 2 * size <= width:
+            least, size = np.minimum(least[:, :-size], least[:, size:]), 2 * size
+        if size < width:
+            least = np.minimum(least[:, : size - width], least[:, width - size :])
+        tops = (least & np.uint64(_BLOCK - 1)).astype(np.int64)
+        minima = np.take_along_axis(h, tops, axis=1)
+        new = np.ones(minima.shape, dtype=bool)
+        np.not_equal(minima[:, 1:], minima[:, :-1], out=new[:, 1:])
+        for i in range(HASHES):
+            own = minima[i][new[i]]
+            first, last = _extents(own.tolist(), tops[i][new[i]].tolist(), block.size)
+            yield (own & ~np.uint64(7)) | np.uint64(i), first + start, last + start
 
 
 def _extents(minima: list[int], tops: list[int], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,42 +204,50 @@ def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = np.arange(start, start + size)
             start += size
             for kind in (_SHARED, _PRECEDED):
-                first, last, own = span[part] >> 32, span[part] & 0xFFFFFFFF, hashes[part]
+                first, last, own = span[part] >> 32, span[part] & 0xFFFFFFFF, hashes[part].astype(np.int64)
                 ends = _common_parts(first, last, own)
-                rows.append(np.stack([*(np.full(ends[0].size, x) for x in (key, key, rank, rank)), *ends, *ends, np.full(ends[0].size, kind)]))
+                if ends[0].size:
+                    rows.append(_pair_rows(key, key, rank, rank, *ends, *ends, kind))
                 part = part[to_key[part] != key]
-            others = _overlaps(first, last, first, last)
-            for i in np.unique(own):
-                same = own == i
-                others[same] -= _overlaps(first[same], last[same], first[same], last[same])
-            part = part[others > 0]
+            if not part.size:
+                continue
+            # Apart by more than any window, those of different hash functions don't overlap.
+            apart = own * (int(last.max()) + 1)
+            same = _overlaps(first + apart, last + apart)
+            part = part[_overlaps(first, last) > same]
             if not part.size:
                 continue
             part = part[np.argsort(to_key[part], kind="stable")]
             head = np.flatnonzero(np.r_[True, to_key[part][1:] != to_key[part][:-1]])
             top = part[head]
             ends = [f(x, head) for s in (span[part], to_span[part]) for f, x in ((np.minimum.reduceat, s >> 32), (np.maximum.reduceat, s & 0xFFFFFFFF))]
-            rows.append(np.stack([np.full(top.size, key), to_key[top], np.full(top.size, rank), to_rank[top], *ends, np.full(top.size, _PAIRED)]))
+            rows.append(_pair_rows(key, to_key[top], rank, to_rank[top], *ends, _PAIRED))
         columns = np.concatenate(rows, axis=1) if rows else np.zeros((9, 0), dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _PAIR.split(", ")])
 
 
+def _pair_rows(key: int, to_key: np.ndarray | int, rank: int, to_rank: np.ndarray | int, *rest: np.ndarray | int) -> np.ndarray:
+    """The columns of ``_PAIR`` as one array; single numbers hold for all rows."""
+    rows = np.empty((9, rest[0].size), dtype=np.int64)
+    for row, values in zip(rows, (key, to_key, rank, to_rank, *rest)):
+        row[:] = values
+    return rows
+
+
 def _common_parts(first: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(first, last) of the parts wide enough for a passage that windows of every hash function cover."""
-    if np.unique(hashes).size < HASHES:
+    if np.count_nonzero(np.bincount(hashes, minlength=HASHES)) < HASHES:
         return first[:0], last[:0]
-    size, everywhere = int(last.max()) + 2, True
-    for i in range(HASHES):
-        own = hashes == i
-        everywhere &= np.cumsum(np.bincount(first[own], minlength=size) - np.bincount(last[own] + 1, minlength=size)) > 0
-    edges = np.flatnonzero(np.diff(np.r_[False, everywhere, False].astype(np.int8)))
-    wide = edges[1::2] - edges[::2] >= _WIDTH
-    return edges[::2][wide], edges[1::2][wide] - 1
+    size = int(last.max()) + 2
+    steps = np.bincount(hashes * size + first, minlength=HASHES * size) - np.bincount(hashes * size + last + 1, minlength=HASHES * size)
+    starts, ends = _stretches((np.cumsum(steps).reshape(HASHES, size) > 0).all(axis=0))
+    wide = ends - starts >= _WIDTH
+    return starts[wide], ends[wide] - 1
 
 
-def _overlaps(first: np.ndarray, last: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """How many of the intervals (firsts, lasts) each interval (first, last) overlaps."""
-    return np.searchsorted(np.sort(firsts), last, side="right") - np.searchsorted(np.sort(lasts), first, side="left")
+def _overlaps(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How many of the intervals (first, last) each of them overlaps, itself included."""
+    return np.searchsorted(np.sort(first), last, side="right") - np.searchsorted(np.sort(last), first, side="left")
 
 
 def _run_hashes(shingles: np.ndarray, width: int = _WIDTH) -> np.ndarray:
@@ -259,6 +270,31 @@ def _distinct(places: np.ndarray, before: np.ndarray, width: int, size: int) ->
     return np.cumsum(np.bincount(starts, minlength=size + width) - np.bincount(ends, minlength=size + width))
 
 
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, but several times faster on a few hundred numbers."""
+    values = np.sort(values)
+    new = np.ones(values.size, dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the runs of true values; an end is the place after the last one."""
+    padded = np.zeros(mask.size + 2, dtype=bool)
+    padded[1:-1] = mask
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _stood_before(values: np.ndarray, never: int) -> np.ndarray:
+    """Where each value stood last; ``never`` for its first place."""
+    order = np.argsort(values, kind="stable")
+    again = values[order[1:]] == values[order[:-1]]
+    before = np.full(values.size, never)
+    before[order[1:][again]] = order[:-1][again]
+    return before
+
+
 def matching_spans(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
     """(first word, words) of the passages of ``later`` that also stand in ``earlier``."""
     return compare_codes(later, earlier)[0]
@@ -276,26 +312,29 @@ def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[in
     a, b = shingle_hashes(later), shingle_hashes(earlier)
     if a.size < _WIDTH or b.size < _WIDTH:
         return [], np.zeros(0, dtype=np.int64), a[:0]
-    order = np.argsort(b, kind="stable")
-    ordered = b[order]
+    ordered = np.sort(b)
     found = ordered[np.minimum(np.searchsorted(ordered, a), b.size - 1)] == a
-    edges = np.flatnonzero(np.diff(np.r_[False, found, False].astype(np.int8)))
-    runs, spans = list(zip(edges[::2].tolist(), edges[1::2].tolist())), []
-    gaps = [np.arange(x[1], y[0]) for x, y in zip(runs, runs[1:]) if y[0] - x[1] < _WIDTH]
-    edits = np.concatenate(gaps) if gaps else np.zeros(0, dtype=np.int64)
-    before = np.full(b.size, -a.size - 1)
-    before[order[1:]] = np.where(ordered[1:] == ordered[:-1], order[:-1], -a.size - 1)
-    every, same = np.arange(b.size), None
+    starts, ends = _stretches(found)
+    runs, spans = list(zip(starts.tolist(), ends.tolist())), []
+    amid = ~found
+    for start, end in [(0, runs[0][0]), (runs[-1][1], a.size)] if runs else [(0, a.size)]:
+        amid[start:end] = False
+    for i in np.flatnonzero(starts[1:] - ends[:-1] >= _WIDTH).tolist():
+        amid[ends[i] : starts[i + 1]] = False
+    edits = np.flatnonzero(amid)
+    before = every = same = None
     waiting = [runs] if runs else []
     while waiting:
         group = waiting.pop()
         first, last = group[0][0], group[-1][1]
         if last - first < _WIDTH:
             continue
-        mine = np.unique(a[first:last])
-        shared = np.unique(a[first:last][found[first:last]])
+        mine = _sorted_distinct(a[first:last])
+        shared = _sorted_distinct(a[first:last][found[first:last]])
         similar = False
         if shared.size >= SIMILARITY * mine.size:
+            if before is None:
+                before, every = _stood_before(b, -a.size - 1), np.arange(b.size)
             places = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, b), shared.size - 1)] == b)
             both = _distinct(places, before[places], last - first, b.size)
             other = _distinct(every, before, last - first, b.size)
@@ -307,8 +346,8 @@ def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[in
             waiting += [group[:cut], group[cut:]]
         else:
             same = np.isin(_run_hashes(a), _run_hashes(b)) if same is None else same
-            ends = np.flatnonzero(np.diff(np.r_[False, same[first : last - _WIDTH + 1], False].astype(np.int8))) + first
-            spans += [(x, y - x + PASSAGE_WORDS - 1) for x, y in zip(ends[::2].tolist(), ends[1::2].tolist())]
+            exact = zip(*(x.tolist() for x in _stretches(same[first : last - _WIDTH + 1])))
+            spans += [(first + x, y - x + PASSAGE_WORDS - 1) for x, y in exact]
     return sorted(spans), edits, a[edits]
 
 
@@ -316,19 +355,24 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The matching passages of each pair of texts.  Rows with an ``edit`` are shingles by which the
     later text departs from the earlier one, with the part compared and whether it matched there."""
     for batch in batches:
-        rows = []
-        names = ("key", "rank", "to_rank", "first", "codes", "to_codes")
-        for key, rank, to_rank, start, codes, to_codes in zip(*(batch.column(n).to_pylist() for n in names)):
-            later, earlier = (np.frombuffer(c, np.uint16) for c in (codes, to_codes))
-            spans, places, edits = compare_codes(later, earlier)
-            rows += [(key, rank, to_rank, start + first, count, None, True) for first, count in spans]
-            for place, edit in zip(places.tolist(), edits.view(np.int64).tolist()):
-                matched = any(first <= place < first + count for first, count in spans)
-                rows.append((key, rank, to_rank, start, later.size, edit, matched))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.bool_() if n == "matched" else pa.int64()) for n, c in zip(_FOUND_NAMES, zip(*rows) if rows else [()] * 7)],
-            _FOUND_NAMES,
-        )
+        codes, to_codes = (batch.column(n).to_pylist() for n in ("codes", "to_codes"))
+        pair, places, sizes, shingles, matched = [], [], [], [], []
+        for i in range(batch.num_rows):
+            later, earlier = (np.frombuffer(c, np.uint16) for c in (codes[i], to_codes[i]))
+            spans, at, edits = compare_codes(later, earlier)
+            within = np.zeros(later.size, dtype=bool)
+            for first, count in spans:
+                within[first : first + count] = True
+            pair += [i] * (len(spans) + at.size)
+            places += [first for first, _ in spans] + [0] * at.size
+            sizes += [count for _, count in spans] + [later.size] * at.size
+            shingles += [None] * len(spans) + edits.view(np.int64).tolist()
+            matched += [True] * len(spans) + within[at].tolist()
+        of_pair = pa.array(pair, pa.int64())
+        key, rank, to_rank, start = (batch.column(n).take(of_pair) for n in ("key", "rank", "to_rank", "first"))
+        first_word = pa.array(start.to_numpy(zero_copy_only=False) + np.array(places, dtype=np.int64))
+        found = [key, rank, to_rank, first_word, pa.array(sizes, pa.int64()), pa.array(shingles, pa.int64()), pa.array(matched, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(found, _FOUND_NAMES)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
