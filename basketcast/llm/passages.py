@@ -28,6 +28,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -270,14 +271,6 @@ def _distinct(places: np.ndarray, before: np.ndarray, width: int, size: int) ->
     return np.cumsum(np.bincount(starts, minlength=size + width) - np.bincount(ends, minlength=size + width))
 
 
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """As ``np.unique``, but several times faster on a few hundred numbers."""
-    values = np.sort(values)
-    new = np.ones(values.size, dtype=bool)
-    np.not_equal(values[1:], values[:-1], out=new[1:])
-    return values[new]
-
-
 def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, ends) of the runs of true values; an end is the place after the last one."""
     padded = np.zeros(mask.size + 2, dtype=bool)
@@ -313,7 +306,8 @@ def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[in
     if a.size < _WIDTH or b.size < _WIDTH:
         return [], np.zeros(0, dtype=np.int64), a[:0]
     ordered = np.sort(b)
-    found = ordered[np.minimum(np.searchsorted(ordered, a), b.size - 1)] == a
+    place = np.minimum(np.searchsorted(ordered, a), b.size - 1)
+    found = ordered[place] == a
     starts, ends = _stretches(found)
     runs, spans = list(zip(starts.tolist(), ends.tolist())), []
     amid = ~found
@@ -322,23 +316,25 @@ def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[in
     for i in np.flatnonzero(starts[1:] - ends[:-1] >= _WIDTH).tolist():
         amid[ends[i] : starts[i + 1]] = False
     edits = np.flatnonzero(amid)
-    before = every = same = None
+    before = every = of_earlier = same = None
     waiting = [runs] if runs else []
     while waiting:
         group = waiting.pop()
         first, last = group[0][0], group[-1][1]
         if last - first < _WIDTH:
             continue
-        mine = _sorted_distinct(a[first:last])
-        shared = _sorted_distinct(a[first:last][found[first:last]])
+        mine = np.sort(a[first:last])
+        n_mine = 1 + np.count_nonzero(mine[1:] != mine[:-1])
+        shared = np.zeros(b.size, dtype=bool)
+        shared[place[first:last][found[first:last]]] = True
         similar = False
-        if shared.size >= SIMILARITY * mine.size:
+        if np.count_nonzero(shared) >= SIMILARITY * n_mine:
             if before is None:
-                before, every = _stood_before(b, -a.size - 1), np.arange(b.size)
-            places = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, b), shared.size - 1)] == b)
+                before, every, of_earlier = _stood_before(b, -a.size - 1), np.arange(b.size), np.searchsorted(ordered, b)
+            places = np.flatnonzero(shared[of_earlier])
             both = _distinct(places, before[places], last - first, b.size)
             other = _distinct(every, before, last - first, b.size)
-            similar = bool((both >= SIMILARITY * (mine.size + other - both)).any())
+            similar = bool((both >= SIMILARITY * (n_mine + other - both)).any())
         if similar:
             spans.append((first, last - first + SHINGLE_WORDS - 1))
         elif len(group) > 1:
@@ -351,7 +347,7 @@ def compare_codes(later: np.ndarray, earlier: np.ndarray) -> tuple[list[tuple[in
     return sorted(spans), edits, a[edits]
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], with_edits: bool = True) -> Iterator[pa.RecordBatch]:
     """The matching passages of each pair of texts.  Rows with an ``edit`` are shingles by which the
     later text departs from the earlier one, with the part compared and whether it matched there."""
     for batch in batches:
@@ -360,6 +356,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             later, earlier = (np.frombuffer(c, np.uint16) for c in (codes[i], to_codes[i]))
             spans, at, edits = compare_codes(later, earlier)
+            if not with_edits:
+                at, edits = at[:0], edits[:0]
             within = np.zeros(later.size, dtype=bool)
             for first, count in spans:
                 within[first : first + count] = True
@@ -391,8 +389,8 @@ def _part(codes: str, first: str, last: str) -> Column:
     return F.col(codes).substr((2 * F.col(first) + 1).cast("int"), (2 * words).cast("int"))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The matching passages of each pair, and the edits between its texts."""
+def _compared(pairs: DataFrame, texts: DataFrame, with_edits: bool = True) -> DataFrame:
+    """The matching passages of each pair and, if wanted, the edits between its texts."""
     texts = texts.select(F.col("key").alias("_key"), "codes")
     both = pairs.join(texts, F.col("key") == F.col("_key")).select(
         "to_key", "key", "rank", "to_rank", "first", "to_first", "to_last", _part("codes", "first", "last").alias("part")
@@ -400,7 +398,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = both.join(texts, F.col("to_key") == F.col("_key")).select(
         "key", "rank", "to_rank", "first", F.col("part").alias("codes"), _part("codes", "to_first", "to_last").alias("to_codes")
     )
-    return both.mapInArrow(_verify, _FOUND)
+    return both.mapInArrow(partial(_verify, with_edits=with_edits), _FOUND)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -464,7 +462,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = _passages(compared)
     more = _pairs_by_runs(pairs.where(F.col("kind") != _PAIRED), coded, found).unionByName(_pairs_by_edits(compared))
     more = materialize(more, docs.sparkSession, "passage_pairs")
-    return found.union(_passages(_compared(more, coded))).distinct()
+    return found.union(_passages(_compared(more, coded, with_edits=False))).distinct()
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
