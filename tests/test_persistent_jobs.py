@@ -76,3 +76,15 @@ def test_history_keeps_line_breaks_and_marks(spark, scratch):
     assert back.schema == table.schema and rows(back) == rows(table)
     text = spark.read.text(os.path.join(scratch, "history")).where(~F.col("value").startswith("customer_id"))
     assert text.count() == len(ids)
+
+
+def test_exports_take_a_small_part_of_their_text(spark, scratch):
+    table = spark.range(40_000).selectExpr(
+        "concat('customer ', id div 12) AS customer_id", "id div 12 AS product_id", "cast(id % 12 + 1 AS int) AS order_month", "cast(id % 5 = 0 AS int) AS has_purchased"
+    )
+    folder = os.path.join(scratch, "history")
+    files.write_history_csv(table, folder)
+    text = spark.read.text(folder).agg(F.sum(F.length("value") + 1)).first()[0]
+    written = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.startswith("part-"))
+    assert 0 < written < text / 4
+    assert rows(files.read_history_csv(spark, folder)) == rows(table)
