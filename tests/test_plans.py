@@ -83,3 +83,17 @@ def test_one_pair_reads_a_small_part_of_the_published_history(spark, scratch):
     want = feature_jobs.history_slice(spark, base, customer, product, 12)
     assert sorted(found.collect()) == sorted(want.collect()) and found.count() == 12
     assert feature_jobs.history_slice(spark, base, "nobody", product, 12, folder).count() == 0
+
+
+def test_grid_is_labelled_without_joining_every_cell(spark, monkeypatch):
+    """Customers and products may repeat or lack an id; each row keeps its own cells."""
+    monkeypatch.setattr(panel, "PRODUCTS_PER_SHELF", 3)
+    customers = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "customer_id string")
+    products = spark.createDataFrame([(i,) for i in (*range(10), 4, None)], "product_id long")
+    known = spark.createDataFrame([("a", 4, 2), ("a", 4, 7), ("b", 4, 1), ("b", 9, 12)], "customer_id string, product_id long, order_month int")
+    pairs = panel.labelled_pairs(customers, products, known)
+    bought = {("a", 4): [2, 7], ("b", 4): [1], ("b", 9): [12]}
+    wanted = [(c.customer_id, p.product_id, bought.get((c.customer_id, p.product_id))) for c in customers.collect() for p in products.collect()]
+    assert sorted(map(str, map(tuple, pairs.collect()))) == sorted(map(str, wanted))
+    plan = plan_text(pairs)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
