@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.operators.features import LABEL
+from basketcast.session import materialize
 
 #: Rate column and the ids that it groups by.
 CATEGORIES = {
@@ -38,11 +39,13 @@ def fold_rates(train: DataFrame, ids: Sequence[str], folds: int, rate: str) -> D
 def with_category_rates(rows: DataFrame, folds: int) -> DataFrame:
     """``rows`` (training rows with ``fold``, others with a null fold) with the three rates.
 
-    A rate is null where no other training row has the id.
+    A rate is null where no other training row has the id.  Rates are written before they
+    are joined: Spark then knows their size, and if it shuffles the rows, it can divide
+    those of a frequent id among several tasks, which it can't do above an aggregate.
     """
     train = rows.where(F.col("fold").isNotNull())
     for rate, ids in CATEGORIES.items():
-        rates = fold_rates(train, ids, folds, "_rates")
+        rates = materialize(fold_rates(train, ids, folds, "_rates"), rows.sparkSession, rate)
         place = F.coalesce(F.col("fold"), F.lit(folds)) + 1
         rows = rows.join(rates, list(ids), "left").withColumn(rate, F.element_at("_rates", place)).drop("_rates")
     return rows

@@ -9,7 +9,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from basketcast.operators import features, history, orders, panel, ranking
+from basketcast.operators import category_rates, features, history, orders, panel, ranking
 from basketcast.plans import features as feature_jobs
 from basketcast.plans.common import ShopPlan
 from tests.oracle import data_dir
@@ -97,3 +97,12 @@ def test_grid_is_labelled_without_joining_every_cell(spark, monkeypatch):
     assert sorted(map(str, map(tuple, pairs.collect()))) == sorted(map(str, wanted))
     plan = plan_text(pairs)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_rows_of_a_frequent_id_can_be_divided_when_rates_are_joined(spark):
+    """Spark divides a large group only if nothing is aggregated between shuffle and join."""
+    rows = spark.range(20_000).selectExpr(
+        "concat('c', id % 900) AS customer_id", "if(id % 10 < 8, 1, id % 300) AS product_id", "cast(id % 12 AS int) AS order_month",
+        "cast(id % 2 AS int) AS has_purchased", "cast(id % 5 AS int) AS fold",
+    )
+    assert "Aggregate" not in plan_text(category_rates.with_category_rates(rows, 5))
