@@ -32,6 +32,12 @@ def test_feature_table_has_no_product_window_or_shuffle(spark):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_feature_table_is_read_from_one_row_per_pair(spark):
+    plan = ShopPlan(spark, data_dir("odd"))
+    read = sum(pq.ParquetFile(path.removeprefix("file://")).metadata.num_rows for path in plan.feature_table.inputFiles())
+    assert 0 < read == plan.pair_months.count() == plan.feature_table.count() / 12
+
+
 def test_order_scan_reads_only_needed_columns(spark):
     plan = ShopPlan(spark, data_dir("odd"))
     text = plan_text(plan.purchase_months)
