@@ -68,6 +68,19 @@ def test_split_and_folds(spark):
     assert (weight.negatives, weight.positives, weight.pos_weight) == (32, 32, 1.0)
 
 
+def test_first_rows_by_hash_equal_row_number(spark):
+    """Also when the last row to take lies far from its expected place."""
+    rows = spark.range(60_000).selectExpr("id % 7 = 0 AS rare", "id").selectExpr("int(rare) AS has_purchased", "id")
+    sizes, take = sampling.class_sizes(rows), {0: 8_000, 1: 1_234}
+    place = F.row_number().over(Window.partitionBy("has_purchased").orderBy(sampling.seeded_hash(5, ["id"]))) - 1
+    ranked = rows.withColumn("place", place)
+    want = {r.has_purchased: r.h for r in ranked.where("place = if(has_purchased = 0, 8000, 1234)").select("has_purchased", sampling.seeded_hash(5, ["id"]).alias("h")).collect()}
+    for spread in (sampling.SPREAD, 1e-6):
+        assert sampling._ends(rows, 5, take, sizes, "has_purchased", ["id"], spread) == want
+    chosen = rows.where(sampling.first_by_hash(rows, 5, take, sizes, key=["id"]))
+    assert sampling.class_sizes(chosen) == take
+
+
 def test_approx_undersample_keeps_minority(spark):
     df = _features(spark, 200, 2000)
     kept = sampling.approx_undersample(df, 42)
