@@ -81,6 +81,15 @@ def test_first_rows_by_hash_equal_row_number(spark):
     assert sampling.class_sizes(chosen) == take
 
 
+def test_split_keeps_no_second_copy_of_the_balanced_rows(spark):
+    from basketcast.plans import sampling as jobs
+    from basketcast.plans.common import ShopPlan
+    from tests.oracle import data_dir
+
+    split = jobs.split(ShopPlan(spark, data_dir("odd")))
+    assert all("/tables/balanced/" in path for path in split.inputFiles())
+
+
 def test_approx_undersample_keeps_minority(spark):
     df = _features(spark, 200, 2000)
     kept = sampling.approx_undersample(df, 42)
