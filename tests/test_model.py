@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import NEVER_PURCHASED
+from basketcast.operators import model
+from basketcast.operators.features import FEATURES
 from basketcast.plans import scoring, training
 from tests.oracle import data_dir
 
@@ -65,6 +67,21 @@ def test_saved_model_predicts_the_same(spark, base):
     assert rows.where(~F.col("same")).count() == 0
 
 
+def test_repeated_rows_cost_no_more_to_fit(spark):
+    """Rows alike in all bins are fitted as one, with the least rows of a node kept."""
+    rows = spark.range(4000).selectExpr(
+        *[f"double(id * {k} % {n}) AS {name}" for k, n, name in zip((1, 3, 1, 1, 7, 1, 1), (5, 4, 1, 1, 3, 1, 1), FEATURES)],
+        "int(pmod(xxhash64(id), 100) < 9 * (id % 5) + 13 * (3 * id % 4) + 8 * (7 * id % 3)) AS has_purchased",
+    )
+    bins = model.feature_bins(rows, 64)
+    groups = model.alike_rows(model.in_bins(bins, model.training_frame(rows, 1.0)), bins.getOutputCols())
+    assert groups.count() <= 2 * 5 * 4 * 3 and groups.agg(F.sum("rows")).first()[0] == 4000
+    grouped = model.fit(rows, model.TreeParams(n_estimators=3))
+    single = model.build_pipeline(model.TreeParams(n_estimators=3)).fit(model.training_frame(rows))
+    probability = [{tuple(r[:7]): r.probability for r in model.predict(m, rows).collect()} for m in (grouped, single)]
+    assert probability[0] == pytest.approx(probability[1])
+
+
 def test_scoring_keeps_every_request(spark, base, pub):
     scored = scoring.score_requests(spark, base)
     requests = spark.read.parquet(f"{base}/score_requests.parquet")
