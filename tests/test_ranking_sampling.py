@@ -90,6 +90,12 @@ def test_split_keeps_no_second_copy_of_the_balanced_rows(spark):
     assert all("/tables/balanced/" in path for path in split.inputFiles())
 
 
+def test_folds_are_written_without_their_hashes(spark):
+    folds = sampling.cv_folds(_features(spark), 5)
+    read = spark.read.parquet(*[path for path in folds.inputFiles() if "/ranges/" in path])
+    assert sampling.HASH not in read.columns and folds.count() == 300
+
+
 def test_approx_undersample_keeps_minority(spark):
     df = _features(spark, 200, 2000)
     kept = sampling.approx_undersample(df, 42)
