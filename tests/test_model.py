@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,14 @@ def test_leak_free_version_scores_with_lagged_mean(spark, base):
     scored = scoring.score(reqs, leak_free).select("request_id", "rolling_3month")
     lagged = features.history_asof_lagged(spark, base).select("request_id", "rolling_3month")
     assert scored.exceptAll(lagged).count() == 0 and lagged.exceptAll(scored).count() == 0
+
+
+def test_publishing_leaves_no_shuffled_rows(spark, base):
+    """Each step's shuffled rows are gone when the step ends."""
+    def shuffled():
+        found = subprocess.run(["find", *{str(d) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()}, "-name", "shuffle_*.data"], capture_output=True, text=True)
+        return set(found.stdout.split())
+
+    before = shuffled()
+    training.prepare_training_data(spark, base)
+    assert not shuffled() - before
