@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import category_rates, encoding, features, metrics, model, orders, panel, sampling
@@ -14,7 +14,7 @@ from basketcast.plans import sampling as sampling_plan
 from basketcast.plans.common import ShopPlan
 from basketcast.plans.sampling import SAMPLING_PREFIX
 from basketcast.plans.training import DEFAULT_PARAMS, MAX_BINS, split_rows
-from basketcast.session import materialize, new_folder
+from basketcast.session import materialize
 from basketcast.sources.tables import Shop
 
 log = logging.getLogger(__name__)
@@ -63,24 +63,23 @@ def train_on_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
-def year_history(shop: Shop, year: int) -> DataFrame:
-    """Pairs bought before ``year`` with their set of months (``months``), and the months
-    in which they were bought in that year (``later``, null if in none)."""
+def year_histories(shop: Shop, year: int) -> DataFrame:
+    """Pairs bought before ``year``, with the months in which they were bought up to two
+    years before it (``earlier``), in the year before (``last``) and in it (``later``)."""
     dated = orders.dated_orders(shop.order_headers)
-    start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
+    last, this, after = (F.make_date(F.lit(y), F.lit(1), F.lit(1)) for y in (year - 1, year, year + 1))
     day = F.col("order_date")
-    before = panel.bought_months(dated.where(day < start), shop.order_details)
-    during = panel.bought_months(dated.where((day >= start) & (day < end)), shop.order_details)
-    pairs = orders.of_known(before, shop.customers, shop.products)
-    return pairs.join(during.withColumnRenamed("months", "later"), PAIR, "left")
-
-
-def forecast_rows(pairs: DataFrame, encoders: encoding.Encoders) -> DataFrame:
-    """Twelve feature rows per pair of :func:`year_history`, with ``bought``: whether the
-    pair was bought in that month of the year itself."""
-    coded = encoding.encode(pairs, encoders)
-    rows = features.month_set_features(coded, keep=("customer_code", "product_code", "pair_code", "later"))
-    bought = F.coalesce(F.array_contains("later", F.col("order_month")), F.lit(False)).cast("int")
+    periods = {"earlier": day < last, "last": (day >= last) & (day < this), "later": day >= this}
+    pairs = panel.bought_months(dated.where(day < after), shop.order_details, periods)
+    return orders.of_known(pairs.where((F.size("earlier") > 0) | (F.size("last") > 0)), shop.customers, shop.products)
+
+
+def forecast_rows(coded: DataFrame, history: Column, year: str) -> DataFrame:
+    """Twelve feature rows per coded pair with the months ``history``, and ``bought``: whether
+    the pair was bought in that month of the ``year`` to forecast."""
+    codes = ("customer_code", "product_code", "pair_code")
+    rows = features.month_set_features(coded.withColumn("months", history), keep=(*codes, year))
+    bought = F.array_contains(year, F.col("order_month")).cast("int")
     return features.add_month_cycle(rows).withColumn("bought", bought).select(*_KEY, *FEATURES, "bought")
 
 
@@ -89,16 +88,13 @@ def forecast_backtest(spark: SparkSession, base_dir: str, test_year: int = TEST_
 
     The classifier learns from the year before: features from the orders before that year,
     labels from the year itself.  Then it is given the history before ``test_year``.  Both
-    years use the id codes of the later history, which holds all ids of the earlier one.
+    years use the id codes of the later history, which holds all ids of the earlier one, and
+    both are worked out from one table of pairs.
     """
-    shop = Shop(spark, base_dir)
-    test_pairs = materialize(year_history(shop, test_year), spark, "test_year_pairs")
-    fitted_encoders = encoding.fit_encoders(test_pairs.select(*PAIR))
-    folder = new_folder(spark, "tables", "encoders")
-    encoding.write_encoders(fitted_encoders, folder)
-    encoders = encoding.read_encoders(spark, folder)
-    train = materialize(forecast_rows(year_history(shop, test_year - 1), encoders), spark, "forecast_training")
-    test = forecast_rows(test_pairs, encoders)
+    histories = materialize(year_histories(Shop(spark, base_dir), test_year), spark, "year_histories")
+    coded = encoding.fit_encoders(histories)[1]
+    train = forecast_rows(coded.where(F.size("earlier") > 0), F.col("earlier"), "last")
+    test = forecast_rows(coded, F.array_union("earlier", "last"), "later")
     columns = [*_KEY, "prev_month_purchase", "rolling_3month", "bought"]
     if train.isEmpty():
         # Nothing to learn from: the share of recent months is the best guess there is.

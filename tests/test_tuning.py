@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.operators import category_rates, model, tuning
+from basketcast.operators import category_rates, model, panel, tuning
 from basketcast.operators.features import FEATURES
 from basketcast.operators.model import TreeParams
 from basketcast.plans import forecast, scoring, training
@@ -112,3 +112,12 @@ def test_forecast_uses_nothing_from_the_test_year(spark, base, tmp_path):
     assert cut.agg(F.sum("bought")).first()[0] == 0
     probability, recent = (forecast.auc(whole, "bought", c) for c in ("probability", "rolling_3month"))
     assert probability >= recent - 0.1
+
+
+def test_backtest_goes_through_the_order_lines_once(spark, base, monkeypatch):
+    """Both years come from one table of pairs with the months of each period."""
+    joins = []
+    bought_months = panel.bought_months
+    monkeypatch.setattr(panel, "bought_months", lambda *args: joins.append(args) or bought_months(*args))
+    forecast.forecast_backtest(spark, base)
+    assert len(joins) == 1
