@@ -12,6 +12,7 @@ from basketcast.operators import model
 from basketcast.operators.features import FEATURES
 from basketcast.plans import scoring, training
 from tests.oracle import data_dir
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,13 @@ def test_publishing_leaves_no_shuffled_rows(spark, base):
     before = shuffled()
     training.prepare_training_data(spark, base)
     assert not shuffled() - before
+
+
+def test_both_models_score_the_rows_without_a_join(spark, base):
+    assert "Join" not in plan_text(training.model_roundtrip(spark, base))
+
+
+def test_bins_do_not_depend_on_partitions(spark):
+    rows = spark.range(30_000).selectExpr(*[f"double(pmod(xxhash64(id, {i}), {10 ** i})) AS {c}" for i, c in enumerate(FEATURES)])
+    splits = [model.feature_bins(dealt, 64).getSplitsArray() for dealt in (rows.repartition(3), rows.repartitionByRange(7, FEATURES[4]))]
+    assert splits[0] == splits[1] and [len(s) for s in splits[0]] == [3, 11, 65, 65, 65, 65, 65]
