@@ -332,16 +332,18 @@ def feature_parity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     (correct output is empty).
 
     Every panel row is sent as a request that carries its training features along,
-    so one lookup join answers it and no join back to the training rows is needed.
+    so one lookup join answers it and no join back to the training rows is needed.  Pairs
+    are dealt out before their twelve requests are made, so that no request is shuffled,
+    and looked up by hash, so that none is sorted.
     """
     plan = ShopPlan(spark, base_dir)
-    trained = features.month_set_features(plan.pair_months).select(
+    trained = features.month_set_features(plan.pair_months.repartition(*PAIR)).select(
         *PAIR,
         "order_month",
         F.col("prev_month_purchase").alias("train_prev"),
         F.col("rolling_3month").alias("train_rolling"),
     )
-    looked = history.lookup_in_month_sets(trained, plan.pair_months, include_current=True)
+    looked = history.lookup_in_month_sets(trained, plan.pair_months.hint("shuffle_hash"), include_current=True)
     differs = (
         ~F.col("has_history")
         | F.col("prev_month_purchase").isNull()

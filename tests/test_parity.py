@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from basketcast.operators import history
 from basketcast.plans import features
 from tests.oracle import data_dir
+from tests.test_plans import plan_text
 
 
 def test_parity_check_tests_the_serving_lookup(spark, monkeypatch):
@@ -19,3 +20,15 @@ def test_parity_check_tests_the_serving_lookup(spark, monkeypatch):
 
     monkeypatch.setattr(history, "lookup_in_month_sets", wrong)
     assert features.feature_parity_check(spark, base).count() > 0
+
+
+def test_requests_are_neither_shuffled_nor_sorted(spark):
+    """Only pairs are, of which there are twelve times fewer."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(features.feature_parity_check(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_requests = text[: text.index("Generate explode")]
+    assert "Exchange" not in above_requests and "Sort" not in above_requests
