@@ -121,3 +121,16 @@ def test_month_set_lookup_equals_generic_lookup(spark):
         generic = history.lookup_history(reqs, plan.active_panel, include_current=include)
         assert fast.count() == generic.count() == reqs.count()
         assert fast.exceptAll(generic).count() == 0
+
+
+def test_rows_are_chosen_without_features(spark):
+    """The split needs keys and labels only, and is the one that training uses."""
+    from basketcast.plans import sampling as jobs
+    from basketcast.plans.common import ShopPlan
+    from tests.oracle import data_dir
+
+    plan = ShopPlan(spark, data_dir("odd"))
+    labels = jobs.split_labels(plan)
+    assert labels.columns == [*sampling.KEY, "has_purchased", "is_test"] and "_fitted" not in vars(plan)
+    rows = jobs.split(plan).select(*labels.columns)
+    assert labels.exceptAll(rows).count() == 0 == rows.exceptAll(labels).count() < rows.count()
