@@ -11,6 +11,7 @@ from basketcast.functions.columns import NEVER_PURCHASED
 from basketcast.operators import model
 from basketcast.operators.features import FEATURES
 from basketcast.plans import scoring, training
+from basketcast.plans.common import ShopPlan
 from tests.oracle import data_dir
 from tests.test_plans import plan_text
 
@@ -138,3 +139,9 @@ def test_bins_do_not_depend_on_partitions(spark):
     rows = spark.range(30_000).selectExpr(*[f"double(pmod(xxhash64(id, {i}), {10 ** i})) AS {c}" for i, c in enumerate(FEATURES)])
     splits = [model.feature_bins(dealt, 64).getSplitsArray() for dealt in (rows.repartition(3), rows.repartitionByRange(7, FEATURES[4]))]
     assert splits[0] == splits[1] and [len(s) for s in splits[0]] == [3, 11, 65, 65, 65, 65, 65]
+
+
+def test_published_feature_table_is_typed_and_whole(spark, base, pub):
+    table = spark.read.parquet(f"{pub.folder}/features")
+    assert table.dtypes == ShopPlan(spark, base).feature_table.dtypes
+    assert table.count() == 12 * pub.month_sets.count() > 0
