@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from basketcast.operators import category_rates, features, history, orders, panel, ranking
 from basketcast.plans import features as feature_jobs
+from basketcast.plans import panel as panel_jobs
 from basketcast.plans.common import ShopPlan
 from tests.oracle import data_dir
 
@@ -112,3 +113,9 @@ def test_rows_of_a_frequent_id_can_be_divided_when_rates_are_joined(spark):
         "cast(id % 2 AS int) AS has_purchased", "cast(id % 5 AS int) AS fold",
     )
     assert "Aggregate" not in plan_text(category_rates.with_category_rates(rows, 5))
+
+
+def test_grid_jobs_read_orders_once(spark):
+    """The bought pairs are written first, so that the grid itself neither reads nor shuffles orders."""
+    for job in (panel_jobs.dense_panel, panel_jobs.pair_purchase_counts, panel_jobs.pair_totals_window):
+        assert not [path for path in job(spark, data_dir("odd")).inputFiles() if "/order_" in path]
